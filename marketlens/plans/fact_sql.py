@@ -166,5 +166,9 @@ LEFT JOIN category_translation t ON f1.product_category_name = t.product_categor
 
 
 def over_fact(select_sql: str) -> str:
-    """A reference statement over the fact table: ``WITH fact AS (...) <select>``."""
-    return f"WITH fact AS ({FACT_TABLE_SQL})\n{select_sql}"
+    """A reference statement over the fact table: ``WITH fact AS (...) <select>``.
+
+    ``select_sql`` may start with ``, name AS (...)`` to add more common
+    table expressions after ``fact``.
+    """
+    return f"WITH fact AS ({FACT_TABLE_SQL})\n{select_sql.strip()}"
