@@ -303,3 +303,14 @@ def order_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDER_PAYMENT_SUMMARY_SQL = payment_summary_sql()
+
+
+DASHBOARD_REFRESH_SQL = over_fact(f"""
+SELECT 'fact_table' AS output_name, count(*) AS rows FROM fact
+UNION ALL SELECT 'fact_validation', CAST({1 + len(MISSING_CHECKS) + 3 + len(FEATURE_CHECKS)} AS BIGINT)
+UNION ALL SELECT 'customer_mart', count(DISTINCT customer_unique_id) FROM fact
+UNION ALL SELECT 'order_mart', count(*) FROM (
+  SELECT DISTINCT order_id, customer_unique_id, order_purchase_timestamp, price + freight_value,
+         CASE WHEN order_delivered_customer_date > order_estimated_delivery_date THEN 1 ELSE 0 END,
+         product_category_name_english, review_score, order_status FROM fact) m
+""")

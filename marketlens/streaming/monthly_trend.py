@@ -67,3 +67,19 @@ def monthly_order_trend_stream(spark: SparkSession, data_dir: str, output_dir: s
     )
     run_available(query)
     return current_months(spark, f"{out}/months")
+
+
+def _reference_sql() -> str:
+    from marketlens.plans.fact_sql import parsed_orders_sql, payment_summary_sql
+
+    return f"""
+WITH o AS (SELECT DISTINCT * FROM ({parsed_orders_sql()}) po
+           WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL),
+p AS ({payment_summary_sql('(SELECT DISTINCT * FROM order_payments)')})
+SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month, count(*) AS orders,
+       coalesce(sum(total_payment_value), 0.0) AS revenue
+FROM o LEFT JOIN p ON o.order_id = p.order_id GROUP BY 1
+"""
+
+
+MONTHLY_ORDER_TREND_STREAM_SQL = _reference_sql()

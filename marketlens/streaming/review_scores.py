@@ -47,3 +47,17 @@ def review_scores_stream(spark: SparkSession, data_dir: str, output_dir: str | N
     )
     latest = Window.partitionBy("day", "review_score").orderBy(F.desc("batch_id"))
     return rows.withColumn("__rn", F.row_number().over(latest)).where("__rn = 1").select("day", "review_score", "reviews")
+
+
+def _reference_sql() -> str:
+    from marketlens.plans.fact_sql import parsed_ts
+
+    return f"""
+SELECT CAST(ts AS DATE) AS day, review_score, count(*) AS reviews
+FROM (SELECT DISTINCT review_id, order_id, review_score, {parsed_ts('review_creation_date')} AS ts
+      FROM order_reviews) r
+WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+
+REVIEW_SCORES_STREAM_SQL = _reference_sql()
