@@ -6,7 +6,8 @@ seeds; the lowest-cost model wins. A few Lloyd refinement passes follow,
 written as DataFrame expressions over the ``k`` centres: each pass assigns
 every buyer to its nearest centre (ties to the lower label) and recomputes
 the centres as cluster means, until the assignment is stable. Labels are
-numbered by ascending mean Monetary. Only the ``k`` centres (k x 3 numbers)
+numbered by ascending mean Monetary. A missing feature value is placed at
+the feature's mean (z = 0) so that no buyer is left out. Only the ``k`` centres (k x 3 numbers)
 ever reach the driver.
 """
 
@@ -52,7 +53,9 @@ def kmeans_segments(
 ) -> DataFrame:
     """Add ``customer_segment`` (0..k-1) to an RFM table."""
     zcols = [f"{c}_z" for c in columns]
-    z = standardize(rfm, columns)
+    # A buyer with a missing feature (no readable purchase time) sits at the
+    # feature's mean, so every buyer still receives a segment.
+    z = standardize(rfm, columns).fillna(0.0, subset=zcols)
     points = VectorAssembler(inputCols=zcols, outputCol="__features").transform(z).persist()
     best = None
     for i in range(restarts):
