@@ -28,34 +28,55 @@ def pearson_r(x: Column, y: Column) -> Column:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Long-form correlation matrix ``(var_a, var_b, n, r)`` for every ordered pair.
 
-    Pairwise deletion: each pair uses the rows where both values exist. All
-    pairs are computed in one aggregate; the diagonal is exactly 1 when the
-    variable is not constant.
+    Pairwise deletion: each pair uses the rows where both values exist. Each
+    row is expanded into one (pair, x, y) entry per unordered pair and
+    reduced by a grouped aggregate of four co-moments; partial aggregation
+    collapses the expansion inside every task, so only one row per pair and
+    task is shuffled. The diagonal is exactly 1 when the variable is not
+    constant; r(a, b) and r(b, a) are the same number.
     """
     cols = list(columns)
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs.append(F.regr_count(xb, xa).alias(f"n__{i}__{cols.index(b)}"))
-            if a == b:
-                aggs.append(F.when(F.regr_sxx(xb, xa) > 0, F.lit(1.0)).alias(f"r__{i}__{i}"))
-            else:
-                aggs.append(pearson_r(xa, xb).alias(f"r__{i}__{cols.index(b)}"))
-    row = df.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            entries.append(
-                F.struct(
-                    F.lit(a).alias("var_a"),
-                    F.lit(b).alias("var_b"),
-                    F.col(f"n__{lo}__{hi}").cast("bigint").alias("n"),
-                    F.col(f"r__{lo}__{hi}").cast("double").alias("r"),
+    k = len(cols)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    entries = [
+        F.struct(
+            F.lit(i).alias("i"),
+            F.lit(j).alias("j"),
+            F.col(cols[i]).cast("double").alias("x"),
+            F.col(cols[j]).cast("double").alias("y"),
+        )
+        for i, j in pairs
+    ]
+    expanded = df.select(F.inline(F.array(*entries)))
+    moments = expanded.groupBy("i", "j").agg(
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+    )
+    denom = F.sqrt(F.col("sxx") * F.col("syy"))
+    r = F.when(F.col("i") == F.col("j"), F.when(F.col("sxx") > 0, F.lit(1.0))).otherwise(
+        F.when(denom > 0, F.try_divide(F.col("sxy"), denom))
+    )
+    both = moments.select(
+        F.col("n").cast("bigint").alias("n"),
+        r.alias("r"),
+        F.explode(
+            F.array_distinct(
+                F.array(
+                    F.struct(F.col("i").alias("a"), F.col("j").alias("b")),
+                    F.struct(F.col("j").alias("a"), F.col("i").alias("b")),
                 )
             )
-    return row.select(F.inline(F.array(*entries)))
+        ).alias("ab"),
+    )
+    names = F.array(*[F.lit(c) for c in cols])
+    return both.select(
+        F.element_at(names, F.col("ab.a") + 1).alias("var_a"),
+        F.element_at(names, F.col("ab.b") + 1).alias("var_b"),
+        "n",
+        "r",
+    )
 
 
 def pearson_test(df: DataFrame, x: str, y: str) -> DataFrame:
