@@ -14,6 +14,7 @@ ever reach the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.stats import standardize
+from marketlens.session import materialize
 
 RFM_COLUMNS = ("Recency", "Frequency", "Monetary")
 
@@ -46,8 +48,9 @@ def kmeans_segments(
     k: int = 4,
     seed: int = 42,
     restarts: int = 10,
-    max_iter: int = 100,
-    refine_passes: int = 20,
+    max_iter: int = 50,
+    refine_passes: int = 30,
+    parallel_restarts: int = 4,
     columns: Sequence[str] = RFM_COLUMNS,
     order_by: str = "Monetary",
 ) -> DataFrame:
@@ -56,16 +59,20 @@ def kmeans_segments(
     # A buyer with a missing feature (no readable purchase time) sits at the
     # feature's mean, so every buyer still receives a segment.
     z = standardize(rfm, columns).fillna(0.0, subset=zcols)
-    points = VectorAssembler(inputCols=zcols, outputCol="__features").transform(z).persist()
-    best = None
-    for i in range(restarts):
+    # k-means reads the points once per iteration and restart: checkpoint them
+    # (short lineage, partitions sized to the data) and keep them cached.
+    points = materialize(VectorAssembler(inputCols=zcols, outputCol="__features").transform(z)).persist()
+    def fit(i: int) -> tuple[float, int, list[list[float]]]:
         model = KMeans(
-            k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, featuresCol="__features", initMode="k-means||"
+            k=k, seed=seed + i, maxIter=max_iter, tol=1e-6, featuresCol="__features", initMode="k-means||"
         ).fit(points)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
-    centers = best[1]
+        return model.summary.trainingCost, i, [list(map(float, c)) for c in model.clusterCenters()]
+
+    # Restarts are independent Spark jobs; submitting them from a few threads
+    # lets the scheduler overlap them instead of running one small job at a time.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_restarts, restarts))) as pool:
+        fits = list(pool.map(fit, range(restarts)))
+    centers = min(fits, key=lambda f: (f[0], f[1]))[2]
     base = points.drop("__features")
     assigned = None
     previous = None
@@ -82,9 +89,7 @@ def kmeans_segments(
         if new_centers == centers and signature == previous:
             break
         centers, previous = new_centers, [(i, r["__n"]) for i, r in enumerate(ordered)]
-    result = base.withColumn("customer_segment", _nearest(zcols, centers))
-    points.unpersist()
-    return result.select(*rfm.columns, "customer_segment")
+    return base.withColumn("customer_segment", _nearest(zcols, centers)).select(*rfm.columns, "customer_segment")
 
 
 def cluster_profile(segmented: DataFrame, columns: Sequence[str] = RFM_COLUMNS) -> DataFrame:

@@ -50,7 +50,7 @@ from marketlens.operators.features import (
     add_total_order_value,
 )
 from marketlens.operators.joins import attach_geolocation, translate_category
-from marketlens.session import dataset_token, work_dir
+from marketlens.session import dataset_token, materialize, work_dir
 from marketlens.sources.raw import read_raw_tables
 from marketlens.sources.schemas import FACT_COLUMNS, FACT_SCHEMA, ORDER_TIMESTAMP_COLUMNS
 from marketlens.sources.sinks import path_exists, publish_table
@@ -139,16 +139,6 @@ def join_raw_tables(tables: dict[str, DataFrame], orders: DataFrame | None = Non
     return joined.select(*JOINED_COLUMNS)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage: write ``df`` once to the shared checkpoint folder.
-
-    The checkpoint keeps the output partitioning, so later operators keyed
-    by the same column do not shuffle again.
-    """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 @dataclass
 class FactStages:
     """The fact table plus the intermediate stages reports look at."""

@@ -6,7 +6,8 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_WORK_DIRS: dict[str, str] = {}
 
@@ -58,3 +59,18 @@ def build_session(app_name: str = "marketlens", master: str | None = None) -> Sp
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage: write ``df`` once to the shared checkpoint folder.
+
+    Used where a plan is read several times (iterative algorithms, stages
+    feeding both a global statistic and the row-level plan). The rows are
+    persisted first, since an eager checkpoint otherwise computes the plan
+    twice (once for the action, once to write the checkpoint files).
+    """
+    work_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
