@@ -38,12 +38,18 @@ CSV_OPTIONS: dict[str, str] = {
     "encoding": "UTF-8",
 }
 
+# On read, an unquoted empty field must become NULL and a quoted empty field
+# an empty string. The parser substitutes ``nullValue`` for unquoted empty
+# fields and Spark then maps that token to NULL; a token that never occurs in
+# text keeps quoted empty strings apart.
+NULL_TOKEN = "\u0000<null>\u0000"
+
 CSV_READ_OPTIONS: dict[str, str] = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
+    "nullValue": NULL_TOKEN,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
