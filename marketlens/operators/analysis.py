@@ -20,7 +20,7 @@ from marketlens.functions.timestamps import month_start, whole_days_between
 from marketlens.operators.aggregates import row_order_key
 from marketlens.operators.features import bin_by_edges, bin_by_quantiles, late_flag
 from marketlens.operators.histogram import equal_width_histogram
-from marketlens.operators.quantiles import exact_percentile
+from marketlens.operators.quantiles import exact_percentiles_row
 
 FACT_ROW_KEY = ("order_purchase_timestamp", "order_id", "order_item_id", "review_id")
 
@@ -113,7 +113,7 @@ def customer_value_segments(fact: DataFrame) -> DataFrame:
             F.avg("delivery_time").alias("avg_delivery_time"),
         )
     )
-    med = per.agg(exact_percentile("total_spent", 0.5).alias("__median"))
+    med = exact_percentiles_row(per, {"__median": ("total_spent", 0.5)})
     out = per.crossJoin(F.broadcast(med))
     high = round_half_even("total_spent", 2) > round_half_even("__median", 2)
     return out.select(
@@ -144,11 +144,9 @@ def value_tier_review(segments: DataFrame) -> DataFrame:
 
 def order_value_stats(fact: DataFrame) -> DataFrame:
     v = F.col("total_payment_value")
-    return fact.agg(
-        F.count(v).cast("bigint").alias("rows"),
-        F.avg(v).alias("mean_payment"),
-        exact_percentile(v, 0.5).alias("median_payment"),
-    )
+    moments = fact.agg(F.count(v).cast("bigint").alias("rows"), F.avg(v).alias("mean_payment"))
+    median = exact_percentiles_row(fact, {"median_payment": ("total_payment_value", 0.5)})
+    return moments.crossJoin(median)
 
 
 def histogram_of(fact: DataFrame, column: str, bins: int, lower: float | None = None, upper: float | None = None) -> DataFrame:
@@ -199,11 +197,10 @@ def delivery_kpis(fact: DataFrame) -> DataFrame:
     d = F.col("delay")
     out = fact.agg(
         F.avg("delivery_time").alias("mean_delivery_time"),
-        exact_percentile("delivery_time", 0.5).alias("median_delivery_time"),
         F.count(d).cast("bigint").alias("delay_rows"),
         F.count_if(d > 0).cast("bigint").alias("late_rows"),
         F.avg(F.when(d > 0, d)).alias("mean_delay_when_late"),
-    )
+    ).crossJoin(exact_percentiles_row(fact, {"median_delivery_time": ("delivery_time", 0.5)}))
     late_pct = F.try_divide(100.0 * F.col("late_rows"), F.col("delay_rows"))
     return out.select(
         "mean_delivery_time",

@@ -70,10 +70,10 @@ def bin_by_quantiles(df: DataFrame, column: str, q: int = 5, index_col: str = "b
     also holds the minimum. Adds ``index_col``, ``lower`` and ``upper``. The
     edges are one small array computed in a single aggregate and broadcast.
     """
+    from marketlens.operators.quantiles import exact_quantiles
+
     probs = [i / q for i in range(q + 1)]
-    edges = df.where(F.col(column).isNotNull()).agg(
-        F.array_distinct(F.percentile(F.col(column).cast("double"), F.array(*[F.lit(p) for p in probs]))).alias("__edges")
-    )
+    edges = exact_quantiles(df, column, probs).select(F.array_distinct("quantiles").alias("__edges"))
     x = F.col(column).cast("double")
     out = df.where(F.col(column).isNotNull()).crossJoin(F.broadcast(edges))
     # Number of interior edges strictly below x; the minimum falls in bin 0.

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.quantiles import exact_percentile
+from marketlens.operators.quantiles import exact_quantiles
 
 
 def equal_width_histogram(
@@ -60,9 +60,8 @@ def box_stats(df: DataFrame, value: str) -> DataFrame:
     """Quartiles, 1.5 x IQR whiskers and outlier count of a column (one row)."""
     x = F.col(value).cast("double")
     data = df.select(x.alias("__x")).where(F.col("__x").isNotNull())
-    q = data.agg(
-        F.count(F.lit(1)).alias("n"),
-        exact_percentile("__x", [0.25, 0.5, 0.75]).alias("__q"),
+    q = exact_quantiles(data, "__x", [0.25, 0.5, 0.75]).select(
+        "n", F.col("quantiles").alias("__q")
     ).select(
         "n",
         F.col("__q")[0].alias("q1"),

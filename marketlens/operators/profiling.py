@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
-from marketlens.operators.quantiles import exact_percentile
+from marketlens.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (IntegerType, LongType, DoubleType)
 
@@ -133,14 +133,17 @@ def numeric_describe(tables: Mapping[str, DataFrame]) -> DataFrame:
     if not longs:
         raise ValueError("no numeric columns")
     data = _union(longs).where(F.col("value").isNotNull())
-    stats = data.groupBy("table_name", "column_name").agg(
+    moments = data.groupBy("table_name", "column_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        exact_percentile("value", [0.25, 0.5, 0.75]).alias("__q"),
         F.max("value").alias("max"),
     )
+    quartiles = exact_quantiles(data, "value", [0.25, 0.5, 0.75], by=["table_name", "column_name"]).select(
+        "table_name", "column_name", F.col("quantiles").alias("__q")
+    )
+    stats = moments.join(quartiles, ["table_name", "column_name"], "left")
     # Columns without any value still get a row (all statistics NULL).
     all_cols = _union(
         [

@@ -1,13 +1,26 @@
-"""Exact and approximate quantiles.
+"""Exact and approximate quantiles with bounded memory.
 
 Exact quantiles use linear interpolation between order statistics at
 position ``q * (n - 1)`` (counting from 0), the definition pandas and most
-dashboards use. Spark's ``percentile`` aggregate keeps a value -> count map
-per group and merges partial maps across tasks, so its memory grows with the
-number of *distinct* values, not with rows; money in cents, scores, counts
-and product measures stay small. For high-cardinality measures at very large
-scale, the approximate variants (``percentile_approx``, a Greenwald-Khanna
-summary with a stated rank error) are offered next to the exact ones.
+dashboards use.
+
+A single global ``percentile`` aggregate would merge one value -> count entry
+per *distinct* value in one final task, which does not scale to
+high-cardinality measures (delivery times in seconds, coordinates). The exact
+quantiles here take two distributed passes instead:
+
+1. ``percentile_approx`` (a Greenwald-Khanna summary with rank error
+   ``n / accuracy``) brackets each target rank between two values ``lo`` and
+   ``hi`` taken a few rank errors below and above the target;
+2. one aggregate counts the values below ``lo`` and collects only the values
+   inside ``[lo, hi]`` (about ``8 n / accuracy`` of them) plus the nearest
+   value on either side, from which the two order statistics around the
+   target position are read exactly.
+
+Both passes are partially aggregated inside each task, so no task ever holds
+more than one band per quantile. Groups (``by``) are processed together; the
+per-group bracket table is broadcast, so ``by`` is meant for a bounded set of
+groups such as the columns of a table.
 """
 
 from __future__ import annotations
@@ -17,31 +30,87 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DEFAULT_ACCURACY = 1_000_000
+_MARGIN_ERRORS = 4
+
+
+def exact_quantiles(
+    df: DataFrame,
+    value: str | Column,
+    qs: Sequence[float],
+    by: Sequence[str] = (),
+    accuracy: int = DEFAULT_ACCURACY,
+) -> DataFrame:
+    """Exact quantiles of ``value`` per group: ``*by, n, quantiles`` (array aligned with ``qs``).
+
+    NULL values are ignored; a group without values has NULL quantiles.
+    """
+    qs = [float(q) for q in qs]
+    x = (F.col(value) if isinstance(value, str) else value).cast("double")
+    data = df.select(*[F.col(c) for c in by], x.alias("__x")).where(F.col("__x").isNotNull())
+    margin = _MARGIN_ERRORS / float(accuracy)
+    lo_q = [max(0.0, q - margin) for q in qs]
+    hi_q = [min(1.0, q + margin) for q in qs]
+    brackets = data.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.percentile_approx("__x", lo_q, accuracy).alias("__lo"),
+        F.percentile_approx("__x", hi_q, accuracy).alias("__hi"),
+    )
+    b = F.broadcast(brackets)
+    joined = data.join(b, list(by), "inner") if by else data.crossJoin(b)
+    aggs = []
+    for i in range(len(qs)):
+        lo, hi = F.col("__lo")[i], F.col("__hi")[i]
+        aggs.append(F.count_if(F.col("__x") < lo).alias(f"__below{i}"))
+        aggs.append(F.collect_list(F.when((F.col("__x") >= lo) & (F.col("__x") <= hi), F.col("__x"))).alias(f"__band{i}"))
+        # The nearest values outside the band widen it by one rank on each
+        # side, covering the rank just past a bracket that falls one short.
+        aggs.append(F.max(F.when(F.col("__x") < lo, F.col("__x"))).alias(f"__prev{i}"))
+        aggs.append(F.min(F.when(F.col("__x") > hi, F.col("__x"))).alias(f"__next{i}"))
+    banded = joined.groupBy(*by, "__n").agg(*aggs)
+    if not by:
+        # An input without values still yields one row (n = 0, NULL quantiles).
+        banded = brackets.select("__n").join(banded, "__n", "left")
+    values = []
+    n = F.col("__n")
+    for i, q in enumerate(qs):
+        prev, nxt = F.col(f"__prev{i}"), F.col(f"__next{i}")
+        band = F.concat(
+            F.when(prev.isNotNull(), F.array(prev)).otherwise(F.array().cast("array<double>")),
+            F.array_sort(F.col(f"__band{i}")),
+            F.when(nxt.isNotNull(), F.array(nxt)).otherwise(F.array().cast("array<double>")),
+        )
+        pos = F.lit(q) * (n - 1)
+        k0 = F.floor(pos)
+        k1 = F.ceil(pos)
+        below = F.col(f"__below{i}") - F.when(prev.isNotNull(), 1).otherwise(0)
+        i0 = k0 - below + 1
+        i1 = k1 - below + 1
+
+        def pick(idx: Column) -> Column:
+            return F.when((idx >= 1) & (idx <= F.size(band)), F.try_element_at(band, idx.cast("int")))
 
-def exact_percentile(c: Column | str, q: float | Sequence[float]) -> Column:
-    """Exact percentile aggregate (NULLs ignored; NULL over no values)."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.percentile(col.cast("double"), q if not isinstance(q, (list, tuple)) else F.array(*[F.lit(float(x)) for x in q]))
+        v0, v1 = pick(i0), pick(i1)
+        interpolated = F.when(k0 == k1, v0).otherwise((k1 - pos) * v0 + (pos - k0) * v1)
+        values.append(F.when(n > 0, interpolated))
+    return banded.select(*by, n.cast("bigint").alias("n"), F.array(*values).alias("quantiles"))
 
 
-def exact_percentiles_row(df: DataFrame, spec: Mapping[str, tuple[str, float]]) -> DataFrame:
+def exact_percentiles_row(df: DataFrame, spec: Mapping[str, tuple[str, float]], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """One row with ``alias -> exact percentile of column at q`` for each entry.
 
-    All percentiles are computed in a single aggregate (one pass over
-    ``df``); several quantiles of the same column share one buffer.
+    All columns are handled in one two-pass computation: the columns are
+    unpivoted to ``(column, value)`` and grouped by column.
     """
-    by_col: dict[str, list[tuple[str, float]]] = {}
-    for alias, (c, q) in spec.items():
-        by_col.setdefault(c, []).append((alias, q))
-    aggs = []
-    for c, items in by_col.items():
-        aggs.append(exact_percentile(c, [q for _, q in items]).alias(f"__p_{c}"))
-    row = df.agg(*aggs)
-    outs = []
-    for c, items in by_col.items():
-        for i, (alias, _) in enumerate(items):
-            outs.append(F.col(f"__p_{c}")[i].alias(alias))
-    return row.select(*outs)
+    columns = sorted({c for c, _ in spec.values()})
+    qs = sorted({float(q) for _, q in spec.values()})
+    long = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("__c"), F.col(c).cast("double").alias("__v")) for c in columns]))
+    )
+    per_col = exact_quantiles(long, "__v", qs, by=["__c"], accuracy=accuracy)
+    pivot = per_col.agg(*[F.max(F.when(F.col("__c") == c, F.col("quantiles"))).alias(f"__q_{i}") for i, c in enumerate(columns)])
+    outs = [F.col(f"__q_{columns.index(c)}")[qs.index(float(q))].alias(alias) for alias, (c, q) in spec.items()]
+    return pivot.select(*outs)
 
 
 def approx_percentiles_row(df: DataFrame, spec: Mapping[str, tuple[str, float]], accuracy: int = 10000) -> DataFrame:
@@ -68,9 +137,8 @@ def approx_percentiles_row(df: DataFrame, spec: Mapping[str, tuple[str, float]],
 def quantile_table(df: DataFrame, column: str, qs: Iterable[float], approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Long table ``(q, value)``, one row per requested quantile."""
     qs = [float(q) for q in qs]
-    col = F.col(column).cast("double")
-    agg = F.percentile_approx(col, qs, accuracy) if approx else exact_percentile(col, qs)
-    arr = df.agg(agg.alias("__vals"))
-    return arr.select(
-        F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("__vals").alias("value")))
-    )
+    if approx:
+        arr = df.agg(F.percentile_approx(F.col(column).cast("double"), qs, accuracy).alias("__vals"))
+    else:
+        arr = exact_quantiles(df, column, qs).select(F.col("quantiles").alias("__vals"))
+    return arr.select(F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("__vals").alias("value"))))
