@@ -160,30 +160,60 @@ def histogram_of(fact: DataFrame, column: str, bins: int, lower: float | None =
     return equal_width_histogram(sel, column, bins)
 
 
+def _magnitude_bucket(v: Column, per_e: int = 64) -> Column:
+    """A key that never decreases as ``v`` grows: ``sign(v) * floor(ln(1 + |v|) * per_e)``.
+
+    Each key covers about 1/per_e of an e-fold range of values, so a range of
+    values from cents to billions maps to a few thousand keys at most.
+    """
+    return (F.signum(v) * F.floor(F.log1p(F.abs(v)) * F.lit(float(per_e)))).cast("bigint")
+
+
 def revenue_concentration(fact: DataFrame, share: float = 0.1) -> DataFrame:
     """Revenue share of the top ``floor(share * N)`` fact rows by payment value.
 
-    N counts every fact row; NULL values rank last and count as 0. Rows are
-    first reduced to (value, count) pairs, so the ordering only runs over
-    distinct payment values; the boundary value contributes pro rata, which
-    is exact because equal values are interchangeable.
+    N counts every fact row; NULL values rank last and count as 0. Equal
+    values are interchangeable, so the boundary value contributes pro rata
+    and the result is exact. Rows are reduced to (value, count) pairs and
+    grouped into magnitude buckets; a running count over the few bucket
+    totals finds the bucket holding the boundary, and only that bucket's
+    distinct values are ordered one by one. No step orders all rows or all
+    distinct values in one task.
     """
     totals = fact.agg(
         F.count(F.lit(1)).alias("rows"),
         _revenue().alias("total_revenue"),
     ).withColumn("top_rows", F.floor(F.col("rows") * F.lit(float(share))).cast("bigint"))
-    values = fact.where(F.col("total_payment_value").isNotNull()).groupBy(
-        F.col("total_payment_value").alias("v")
-    ).agg(F.count(F.lit(1)).alias("c"))
+    values = (
+        fact.where(F.col("total_payment_value").isNotNull())
+        .groupBy(F.col("total_payment_value").alias("v"))
+        .agg(F.count(F.lit(1)).alias("c"))
+        .withColumn("b", _magnitude_bucket(F.col("v")))
+    )
+    buckets = values.groupBy("b").agg(F.sum("c").alias("bc"), F.sum(F.col("v") * F.col("c")).alias("brev"))
+    higher_first = Window.orderBy(F.desc("b"))
+    buckets = buckets.withColumn(
+        "before", F.coalesce(F.sum("bc").over(higher_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).crossJoin(F.broadcast(totals.select("top_rows")))
+    full = buckets.where(F.col("before") + F.col("bc") <= F.col("top_rows")).agg(
+        F.coalesce(F.sum("brev"), F.lit(0.0)).alias("full_revenue")
+    )
+    boundary = buckets.where(
+        (F.col("before") < F.col("top_rows")) & (F.col("before") + F.col("bc") > F.col("top_rows"))
+    ).select("b", (F.col("top_rows") - F.col("before")).alias("need"))
+    edge_values = values.join(F.broadcast(boundary), "b", "inner")
     w = Window.orderBy(F.desc("v")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = values.withColumn("__upto", F.sum("c").over(w))
-    taken = ranked.crossJoin(F.broadcast(totals.select("top_rows"))).select(
-        (
-            F.col("v")
-            * F.greatest(F.lit(0), F.least(F.col("c"), F.col("top_rows") - (F.col("__upto") - F.col("c"))))
-        ).alias("__part")
-    )
-    top = taken.agg(F.coalesce(F.sum("__part"), F.lit(0.0)).alias("top_revenue"))
+    partial = (
+        edge_values.withColumn("upto", F.sum("c").over(w))
+        .select(
+            (
+                F.col("v")
+                * F.greatest(F.lit(0), F.least(F.col("c"), F.col("need") - (F.col("upto") - F.col("c"))))
+            ).alias("part")
+        )
+        .agg(F.coalesce(F.sum("part"), F.lit(0.0)).alias("edge_revenue"))
+    )
+    top = full.crossJoin(partial).select((F.col("full_revenue") + F.col("edge_revenue")).alias("top_revenue"))
     return totals.crossJoin(top).select(
         F.col("rows").cast("bigint"),
         "top_rows",

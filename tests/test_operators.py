@@ -73,3 +73,19 @@ def test_revenue_concentration_small_and_ties(spark):
     rows = [(10.0,)] * 3 + [(5.0,)] * 7 + [(None,)] * 10
     r = revenue_concentration(spark.createDataFrame(rows, "total_payment_value double")).first()
     assert (r["rows"], r["top_rows"], r["top_revenue"], r["total_revenue"]) == (20, 2, 20.0, 65.0)
+
+
+def test_revenue_concentration_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(7)
+    # values spread over several magnitudes with many ties, some NULLs and a negative refund
+    vals = [round(rnd.choice([rnd.uniform(0, 5), rnd.uniform(10, 400), rnd.uniform(1e3, 1e5)]), 2) for _ in range(3000)]
+    vals += [vals[i] for i in range(0, 600, 3)] + [None] * 150 + [-12.5]
+    df = spark.createDataFrame([(v,) for v in vals], "total_payment_value double")
+    for share in (0.1, 0.37, 1.0):
+        r = revenue_concentration(df, share).first()
+        k = int(len(vals) * share)
+        ranked = sorted((v for v in vals if v is not None), reverse=True) + [0.0] * vals.count(None)
+        assert r["top_rows"] == k
+        assert r["top_revenue"] == pytest.approx(sum(ranked[:k]), rel=1e-9)
