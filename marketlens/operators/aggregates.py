@@ -117,3 +117,19 @@ def rank_rows(df: DataFrame, order: Sequence[Column], limit: int | None = None,
         ordered = ordered.limit(limit)
     w = Window.orderBy(*order)
     return ordered.withColumn(rank_col, F.row_number().over(w).cast("int"))
+
+
+def first_row_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """One whole row per ``key``: the first by ``order_by`` (NULLs last), NULLs kept.
+
+    Implemented as ``min_by`` of the row struct inside a ``groupBy``, so a key
+    holding very many rows is reduced map-side instead of being sorted in one
+    task. Rows with a NULL key are dropped.
+    """
+    others = [c for c in df.columns if c != key]
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.min_by(F.struct(*others), row_order_key(*order_by)).alias("__row"))
+        .select(key, "__row.*")
+    )

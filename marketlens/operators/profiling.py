@@ -197,3 +197,41 @@ def text_describe(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
         "top", "freq",
     )
+
+
+def preview_rows(df: DataFrame, order_by: Sequence, n: int = 5) -> DataFrame:
+    """First and last ``n`` rows by an explicit ordering (``end``, ``rank``, columns).
+
+    ``order_by`` holds ascending sort columns; the tail uses the reverse
+    order, so rank 1 of ``tail`` is the very last row. Each end is a
+    distributed top-k (every task keeps its own n best before a merge).
+    """
+    from pyspark.sql import Window
+
+    asc = [c.asc_nulls_last() if hasattr(c, "asc_nulls_last") else F.col(c).asc_nulls_last() for c in order_by]
+    desc = [c.desc_nulls_first() if hasattr(c, "desc_nulls_first") else F.col(c).desc_nulls_first() for c in order_by]
+    cols = list(df.columns)
+
+    def end(label: str, order) -> DataFrame:
+        return df.orderBy(*order).limit(n).select(
+            F.lit(label).alias("end"), F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *cols
+        )
+
+    return end("head", asc).unionByName(end("tail", desc))
+
+
+def missing_report(df: DataFrame, stage: str) -> DataFrame:
+    """Columns of ``df`` with NULLs: count and percentage rounded to 2 decimals."""
+    from marketlens.functions.numeric import round_half_even
+
+    counts = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
+    long = counts.select(
+        "__rows",
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("missing_count")) for c in df.columns])),
+    )
+    return long.where(F.col("missing_count") > 0).select(
+        F.lit(stage).alias("stage"),
+        "column_name",
+        F.col("missing_count").cast("bigint"),
+        round_half_even(100.0 * F.col("missing_count") / F.col("__rows"), 2).alias("missing_pct"),
+    )

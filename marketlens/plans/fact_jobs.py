@@ -15,6 +15,7 @@ from marketlens.operators.aggregates import geo_centroids, payment_summary
 from marketlens.operators.analysis import order_mart
 from marketlens.operators.cleaning import parse_timestamps
 from marketlens.operators.marts import dashboard_customer_mart
+from marketlens.operators.profiling import missing_report
 from marketlens.operators.quantiles import approx_percentiles_row, exact_percentiles_row
 from marketlens.plans.fact import _FACT_PATHS, build_fact_stages, fact_stages, load_fact, write_fact
 from marketlens.plans.fact_sql import (
@@ -109,21 +110,6 @@ FACT_VALIDATION_REPORT_SQL = over_fact(
 )
 
 
-def missing_report(df: DataFrame, stage: str) -> DataFrame:
-    """Columns of ``df`` with NULLs: count and percentage (2 decimals)."""
-    counts = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
-    long = counts.select(
-        "__rows",
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("missing_count")) for c in df.columns])),
-    )
-    return long.where(F.col("missing_count") > 0).select(
-        F.lit(stage).alias("stage"),
-        "column_name",
-        F.col("missing_count").cast("bigint"),
-        round_half_even(100.0 * F.col("missing_count") / F.col("__rows"), 2).alias("missing_pct"),
-    )
-
-
 def fact_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values after the joins and in the finished fact table."""
     stages = build_fact_stages(read_raw_tables(spark, data_dir), checkpoint=False)

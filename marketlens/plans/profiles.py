@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
@@ -46,20 +46,7 @@ def raw_text_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_head_tail_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The n earliest and n latest orders by parsed purchase time (then order id)."""
     orders = read_raw_table(spark, data_dir, "shop_orders")
-    ts = parse_timestamp("order_purchase_timestamp")
-    asc = [ts.asc_nulls_last(), F.col("order_id").asc_nulls_last()]
-    desc = [ts.desc_nulls_first(), F.col("order_id").desc_nulls_first()]
-    cols = list(orders.columns)
-
-    def end(label: str, order) -> DataFrame:
-        top = orders.orderBy(*order).limit(n)
-        return top.select(
-            F.lit(label).alias("end"),
-            F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-            *cols,
-        )
-
-    return end("head", asc).unionByName(end("tail", desc))
+    return P.preview_rows(orders, [parse_timestamp("order_purchase_timestamp"), F.col("order_id")], n)
 
 
 def _columns(table: str, types) -> list[str]:

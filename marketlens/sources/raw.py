@@ -87,3 +87,13 @@ def read_raw_tables(
     the job immediately with its name.
     """
     return {t: read_raw_table(spark, data_dir, t, fmt, file_names) for t in tables}
+
+
+def read_fact(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Reload a written fact table (Parquet, or the header CSV export) with its schema."""
+    from marketlens.sources.schemas import FACT_SCHEMA
+    from marketlens.sources.sinks import read_csv_table
+
+    if fmt == "csv":
+        return read_csv_table(spark, path, FACT_SCHEMA)
+    return spark.read.schema(FACT_SCHEMA).parquet(path)
