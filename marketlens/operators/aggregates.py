@@ -76,11 +76,6 @@ def payment_summary(payments: DataFrame) -> DataFrame:
     )
 
 
-def distinct_count_per_key(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
-    """Number of distinct non-NULL ``value`` per non-NULL ``key``."""
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count_distinct(value).alias(alias))
-
-
 def keep_top_groups(df: DataFrame, column: str, n: int = 10) -> DataFrame:
     """Rows of the ``n`` groups with the most rows (ties by value ascending).
 
@@ -98,27 +93,6 @@ def keep_top_groups(df: DataFrame, column: str, n: int = 10) -> DataFrame:
     return df.join(F.broadcast(top), column, "left_semi")
 
 
-def buyer_order_counts(df: DataFrame, buyer: str = "customer_unique_id", order: str = "order_id") -> DataFrame:
-    """Distinct orders per buyer (NULL buyers ignored)."""
-    return distinct_count_per_key(df, buyer, order, "num_orders")
-
-
-def rank_rows(df: DataFrame, order: Sequence[Column], limit: int | None = None, rank_col: str = "rank") -> DataFrame:
-    """Number the rows of a small result 1.. in ``order``, optionally top-n.
-
-    Used on already-aggregated results (categories, payment types), whose
-    size is bounded by their domain; the limit is applied first so the
-    global ordering runs as a top-k.
-    """
-    from pyspark.sql import Window
-
-    ordered = df.orderBy(*order)
-    if limit is not None:
-        ordered = ordered.limit(limit)
-    w = Window.orderBy(*order)
-    return ordered.withColumn(rank_col, F.row_number().over(w).cast("int"))
-
-
 def first_row_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """One whole row per ``key``: the first by ``order_by`` (NULLs last), NULLs kept.
 

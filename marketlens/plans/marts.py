@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from marketlens.operators.analysis import order_mart
 from marketlens.operators.cleaning import drop_missing, parse_timestamps
@@ -62,12 +61,8 @@ def etl_stages(tables: dict[str, DataFrame], churn_days: float = 90) -> EtlStage
     return EtlStages(tables, deduped, orders, kept, joined, joined_deduped, priced, etl_customer_mart(rows, churn_days))
 
 
-def _schema_of(df: DataFrame) -> StructType:
-    return df.schema
-
-
 def _write_and_read_csv(df: DataFrame, path: str) -> DataFrame:
-    schema = _schema_of(df)
+    schema = df.schema
     write_table(df, path, fmt="csv")
     return read_csv_table(df.sparkSession, path, schema)
 
@@ -142,7 +137,7 @@ def _dedup(t: str) -> str:
     return f"(SELECT DISTINCT * FROM {t})"
 
 
-ETL_PRICED_ROWS_SQL = f"""
+ETL_ROWS_CTES = f"""
 WITH o AS (SELECT * FROM ({parsed_orders_sql(_dedup('shop_orders'))}) po
            WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_delivered_customer_date IS NOT NULL),
 j AS ({joined_sql(customers=_dedup('shop_customers'), items=_dedup('order_items'), payments=_dedup('order_payments'),
@@ -152,9 +147,10 @@ t AS (SELECT j.*, coalesce(ct.product_category_name_english, j.product_category_
                     AS product_category_name_english
       FROM j LEFT JOIN {_dedup('category_translation')} ct ON j.product_category_name = ct.product_category_name),
 d AS (SELECT DISTINCT * FROM t)
-SELECT * FROM d WHERE price IS NOT NULL
 """
 
+ETL_PRICED_ROWS_SQL = ETL_ROWS_CTES + "SELECT * FROM d WHERE price IS NOT NULL"
+
 
 def mart_sql(rows_cte: str, recency_expr: str, churn_expr: str, aov_expr: str, names: tuple[str, ...]) -> str:
     """Reference SQL of a per-buyer mart over a ``rows`` CTE."""
@@ -236,3 +232,27 @@ SELECT etl.churn_flag AS etl_churn_flag, dash.churn_flag AS dashboard_churn_flag
 FROM etl FULL OUTER JOIN dash ON etl.customer_unique_id = dash.customer_unique_id
 GROUP BY 1, 2
 """
+
+
+def _stage_audit_sql() -> str:
+    from marketlens.plans.fact_sql import padded_zip
+    from marketlens.sources.raw import RAW_TABLES
+
+    dedup = "\nUNION ALL ".join(
+        f"SELECT 'dedup' AS step, '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_before, "
+        f"(SELECT count(*) FROM {_dedup(t)} x) AS rows_after"
+        for t in RAW_TABLES
+    )
+    return ETL_ROWS_CTES + f"""
+{dedup}
+UNION ALL SELECT 'drop_missing', 'shop_orders', (SELECT count(*) FROM {_dedup('shop_orders')} x), (SELECT count(*) FROM o)
+UNION ALL SELECT 'centroids', 'geolocation', (SELECT count(*) FROM {_dedup('geolocation')} x),
+  (SELECT count(DISTINCT {padded_zip('geolocation_zip_code_prefix')}) FROM {_dedup('geolocation')} x)
+UNION ALL SELECT 'payment_summary', 'order_payments', (SELECT count(*) FROM {_dedup('order_payments')} x),
+  (SELECT count(DISTINCT order_id) FROM {_dedup('order_payments')} x)
+UNION ALL SELECT 'join_dedup', 'joined', (SELECT count(*) FROM t), (SELECT count(*) FROM d)
+UNION ALL SELECT 'drop_price', 'joined', (SELECT count(*) FROM d), (SELECT count(*) FROM d WHERE price IS NOT NULL)
+"""
+
+
+CUSTOMER_MART_STAGE_AUDIT_SQL = _stage_audit_sql()

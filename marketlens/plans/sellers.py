@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.plans.fact import load_fact
+from marketlens.plans.fact_sql import over_fact
 
 REVIEW_WEIGHT = 0.5
 ON_TIME_WEIGHT = 0.3
@@ -60,3 +61,23 @@ def seller_scores(fact: DataFrame) -> DataFrame:
 def seller_performance_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per seller: volume, revenue, review, lateness and a 0-100 score."""
     return seller_scores(load_fact(spark, data_dir))
+
+
+SELLER_PERFORMANCE_SCORE_SQL = over_fact(f"""
+, items AS (
+  SELECT seller_id, order_id, order_item_id, max(seller_state) AS seller_state, max(price) AS price,
+         avg(review_score) AS item_review, max(delivery_time) AS delivery_time,
+         max(CASE WHEN order_delivered_customer_date > order_estimated_delivery_date THEN 1 ELSE 0 END) AS late
+  FROM fact WHERE seller_id IS NOT NULL GROUP BY 1, 2, 3),
+per AS (
+  SELECT seller_id, max(seller_state) AS seller_state, count(DISTINCT order_id) AS orders, count(*) AS items,
+         sum(price) AS revenue, avg(item_review) AS avg_review, avg(late) AS late_rate,
+         avg(delivery_time) AS mean_delivery_time
+  FROM items GROUP BY 1),
+mx AS (SELECT max(items) AS m FROM per)
+SELECT seller_id, seller_state, orders, items, revenue, avg_review, late_rate, mean_delivery_time,
+       100.0 * ({REVIEW_WEIGHT} * coalesce((avg_review - 1.0) / 4.0, 0.5)
+                + {ON_TIME_WEIGHT} * (1.0 - coalesce(late_rate, 0.0))
+                + {VOLUME_WEIGHT} * CASE WHEN m > 0 THEN ln(1 + items) / ln(1 + m) ELSE 0.0 END) AS score
+FROM per, mx
+""")

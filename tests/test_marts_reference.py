@@ -3,6 +3,7 @@
 import pytest
 
 from marketlens.plans import marts as M
+from marketlens.plans import sellers as S
 from oracle import compare_frames, run_sql
 
 CASES = [
@@ -11,6 +12,8 @@ CASES = [
     (M.order_mart_export, M.ORDER_MART_EXPORT_SQL),
     (M.churn_rate, M.CHURN_RATE_SQL),
     (M.churn_threshold_comparison, M.CHURN_THRESHOLD_COMPARISON_SQL),
+    (M.customer_mart_stage_audit, M.CUSTOMER_MART_STAGE_AUDIT_SQL),
+    (S.seller_performance_score, S.SELLER_PERFORMANCE_SCORE_SQL),
 ]
 
 
