@@ -68,15 +68,18 @@ def box_stats(df: DataFrame, value: str) -> DataFrame:
         F.col("__q")[1].alias("median"),
         F.col("__q")[2].alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    # A value lies below the lower whisker exactly when it lies below the lower
+    # fence (the whisker is the smallest value at or above the fence), and
+    # likewise above, so whiskers and outliers come from one pass.
+    lo_fence = F.col("q1") - 1.5 * F.col("iqr")
+    hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     fences = data.crossJoin(F.broadcast(q)).agg(
-        F.min(F.when(F.col("__x") >= F.col("q1") - 1.5 * F.col("iqr"), F.col("__x"))).alias("lower_whisker"),
-        F.max(F.when(F.col("__x") <= F.col("q3") + 1.5 * F.col("iqr"), F.col("__x"))).alias("upper_whisker"),
+        F.min(F.when(F.col("__x") >= lo_fence, F.col("__x"))).alias("lower_whisker"),
+        F.max(F.when(F.col("__x") <= hi_fence, F.col("__x"))).alias("upper_whisker"),
+        F.count_if((F.col("__x") < lo_fence) | (F.col("__x") > hi_fence)).alias("outliers"),
     )
     joined = q.crossJoin(fences)
-    outliers = data.crossJoin(F.broadcast(fences)).agg(
-        F.count_if((F.col("__x") < F.col("lower_whisker")) | (F.col("__x") > F.col("upper_whisker"))).alias("outliers")
-    )
-    return joined.crossJoin(outliers).select(
+    return joined.select(
         F.col("n").cast("bigint"), "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker",
         F.col("outliers").cast("bigint"),
     )
