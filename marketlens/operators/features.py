@@ -79,7 +79,8 @@ def bin_by_quantiles(df: DataFrame, column: str, q: int = 5, index_col: str = "b
     # Number of interior edges strictly below x; the minimum falls in bin 0.
     n_below = F.size(F.filter(F.slice(F.col("__edges"), 2, F.greatest(F.size("__edges") - 2, F.lit(0))), lambda e: e < x))
     out = out.withColumn(index_col, n_below.cast("int"))
-    out = out.withColumn("lower", F.element_at("__edges", F.col(index_col) + 1)).withColumn(
-        "upper", F.element_at("__edges", F.col(index_col) + 2)
+    # A constant column has a single edge and so no bin: ``upper`` is NULL.
+    out = out.withColumn("lower", F.try_element_at("__edges", F.col(index_col) + 1)).withColumn(
+        "upper", F.try_element_at("__edges", F.col(index_col) + 2)
     )
     return out.drop("__edges")

@@ -89,3 +89,10 @@ def test_revenue_concentration_matches_brute_force(spark):
         ranked = sorted((v for v in vals if v is not None), reverse=True) + [0.0] * vals.count(None)
         assert r["top_rows"] == k
         assert r["top_revenue"] == pytest.approx(sum(ranked[:k]), rel=1e-9)
+
+
+def test_quantile_bins_of_constant_column_are_empty(spark):
+    from marketlens.operators.analysis import review_by_freight_bracket
+
+    df = spark.createDataFrame([(7.0, 5), (7.0, 4)], "freight_value double, review_score int")
+    assert review_by_freight_bracket(df).count() == 0
