@@ -91,7 +91,8 @@ def exact_quantiles(
             return F.when((idx >= 1) & (idx <= F.size(band)), F.try_element_at(band, idx.cast("int")))
 
         v0, v1 = pick(i0), pick(i1)
-        interpolated = F.when(k0 == k1, v0).otherwise((k1 - pos) * v0 + (pos - k0) * v1)
+        # v0 + frac * (v1 - v0) is exact when the two neighbours are equal.
+        interpolated = F.when(k0 == k1, v0).otherwise(v0 + (pos - k0) * (v1 - v0))
         values.append(F.when(n > 0, interpolated))
     return banded.select(*by, n.cast("bigint").alias("n"), F.array(*values).alias("quantiles"))
 
