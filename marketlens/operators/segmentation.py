@@ -59,9 +59,9 @@ def kmeans_segments(
     # A buyer with a missing feature (no readable purchase time) sits at the
     # feature's mean, so every buyer still receives a segment.
     z = standardize(rfm, columns).fillna(0.0, subset=zcols)
-    # k-means reads the points once per iteration and restart: checkpoint them
+    # k-means reads the points once per iteration and restart: write them once
     # (short lineage, partitions sized to the data) and keep them cached.
-    points = materialize(VectorAssembler(inputCols=zcols, outputCol="__features").transform(z)).persist()
+    points = materialize(VectorAssembler(inputCols=zcols, outputCol="__features").transform(z), "rfm-points").persist()
     def fit(i: int) -> tuple[float, int, list[list[float]]]:
         model = KMeans(
             k=k, seed=seed + i, maxIter=max_iter, tol=1e-6, featuresCol="__features", initMode="k-means||"

@@ -13,14 +13,15 @@ Plan shape (what Spark runs):
 3. Both sides, the per-order payment summary and the reviews are joined on
    ``order_id``; these joins share one hash partitioning by order.
 4. Rows without a delivery date or a price are dropped; the joined rows are
-   materialised once (checkpoint) because the medians, the dedup and the
-   percentiles all read them.
-5. Medians fill product gaps, exact duplicates are removed and price and
-   freight are clamped to their 1st/99th percentiles. Scalars travel as
-   broadcast one-row tables, never through the driver.
-6. Per-order totals use a window on ``order_id`` (no extra shuffle: the rows
-   are already partitioned by order). Per-buyer figures are computed on an
-   order-grain table and joined back on ``order_id``, so the fact-sized side
+   written once as a table in the shared work folder, because the medians
+   and the rest of the plan both read them.
+5. Medians fill product gaps, exact duplicates are removed (the result is
+   written once more: the percentiles and the row-level plan both read it)
+   and price and freight are clamped to their 1st/99th percentiles. Scalars
+   travel as broadcast one-row tables, never through the driver.
+6. Per-order totals use a window on ``order_id``, which hash-partitions the
+   rows by order; the order-grain aggregate and the join back of per-buyer
+   figures on ``order_id`` reuse that partitioning, so the fact-sized side
    is never re-shuffled by buyer, and a buyer with very many orders only
    contributes one row per order.
 """
@@ -196,11 +197,11 @@ def build_fact_stages(tables: dict[str, DataFrame], checkpoint: bool = True) ->
     joined = join_raw_tables(tables)
     kept = drop_missing(joined, ["order_delivered_customer_date", "price"])
     if checkpoint:
-        kept = materialize(kept)
+        kept = materialize(kept, "fact-joined")
     imputed = impute_constant(impute_median(kept, MEDIAN_FILLED), CONSTANT_FILLS)
     deduped = imputed.distinct()
     if checkpoint:
-        deduped = materialize(deduped)
+        deduped = materialize(deduped, "fact-deduplicated")
     clamped = clamp_to_percentiles(deduped)
     enriched = add_delay(add_delivery_time(add_total_order_value(add_order_value(clamped))))
     enriched = add_customer_lifetime(enriched)

@@ -67,26 +67,26 @@ def _write_and_read_csv(df: DataFrame, path: str) -> DataFrame:
     return read_csv_table(df.sparkSession, path, schema)
 
 
-def default_output(spark: SparkSession, data_dir: str, name: str) -> str:
+def _default_output(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{work_dir(spark)}/marketlens/{name}-{dataset_token(data_dir)}"
 
 
 def customer_mart_etl(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Batch job: raw tables -> deduplicated, joined rows -> one row per buyer (CSV)."""
     mart = etl_stages(read_raw_tables(spark, data_dir)).mart
-    return _write_and_read_csv(mart, output_path or default_output(spark, data_dir, "customer_mart_etl"))
+    return _write_and_read_csv(mart, output_path or _default_output(spark, data_dir, "customer_mart_etl"))
 
 
 def customer_dashboard_mart(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Dashboard customer mart from the fact table (CSV)."""
     mart = dashboard_customer_mart(load_fact(spark, data_dir))
-    return _write_and_read_csv(mart, output_path or default_output(spark, data_dir, "customer_dashboard_mart"))
+    return _write_and_read_csv(mart, output_path or _default_output(spark, data_dir, "customer_dashboard_mart"))
 
 
 def order_mart_export(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Dashboard order extract from the fact table (CSV), exact repeats removed."""
     mart = order_mart(load_fact(spark, data_dir))
-    return _write_and_read_csv(mart, output_path or default_output(spark, data_dir, "order_mart"))
+    return _write_and_read_csv(mart, output_path or _default_output(spark, data_dir, "order_mart"))
 
 
 def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 import os
 import tempfile
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_WORK_DIRS: dict[str, str] = {}
@@ -61,16 +61,17 @@ def build_session(app_name: str = "marketlens", master: str | None = None) -> Sp
     )
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage: write ``df`` once to the shared checkpoint folder.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut the lineage: write ``df`` once as a Parquet table in the shared work folder.
 
     Used where a plan is read several times (iterative algorithms, stages
-    feeding both a global statistic and the row-level plan). The rows are
-    persisted first, since an eager checkpoint otherwise computes the plan
-    twice (once for the action, once to write the checkpoint files).
+    feeding both a global statistic and the row-level plan). A written table
+    rather than an RDD checkpoint: the write goes through adaptive execution
+    (small outputs become few files), the read splits by file size, and later
+    reads prune columns and push filters into the scan. The table survives
+    the loss of any executor.
     """
-    work_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/marketlens/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
