@@ -19,11 +19,11 @@ Plan shape (what Spark runs):
    written once more: the percentiles and the row-level plan both read it)
    and price and freight are clamped to their 1st/99th percentiles. Scalars
    travel as broadcast one-row tables, never through the driver.
-6. Per-order totals use a window on ``order_id``, which hash-partitions the
-   rows by order; the order-grain aggregate and the join back of per-buyer
-   figures on ``order_id`` reuse that partitioning, so the fact-sized side
-   is never re-shuffled by buyer, and a buyer with very many orders only
-   contributes one row per order.
+6. Per-order totals and per-buyer figures come from one order-grain table
+   (a partially aggregated ``groupBy(order_id)``) and are joined back in a
+   single join on ``order_id``: the fact-sized rows are shuffled once, by
+   order, never by buyer, and a hot order or buyer never lands whole in one
+   task (partial aggregation and adaptive skew splitting).
 """
 
 from __future__ import annotations
@@ -48,7 +48,6 @@ from marketlens.operators.features import (
     add_delay,
     add_delivery_time,
     add_order_value,
-    add_total_order_value,
 )
 from marketlens.operators.joins import attach_geolocation, translate_category
 from marketlens.session import dataset_token, materialize, work_dir
@@ -156,25 +155,34 @@ def clamp_to_percentiles(df: DataFrame, columns=CLAMPED, lower: float = 0.01, up
     return out.drop(*[f"{c}_lo" for c in columns], *[f"{c}_hi" for c in columns])
 
 
-def add_customer_lifetime(df: DataFrame) -> DataFrame:
-    """Attach per-buyer orders, spend, last purchase, average and recency.
+def add_order_and_buyer_totals(df: DataFrame) -> DataFrame:
+    """Attach ``total_order_value`` and the per-buyer lifetime figures.
 
-    ``customer_total_spent`` sums ``total_order_value`` over the buyer's fact
-    rows (an order counts once per row). Recency is fractional days from the
+    One order-grain table feeds both: a partially aggregated
+    ``groupBy(order_id)`` gives each order's summed item value, row count,
+    buyer and purchase time; per-buyer figures are aggregated from those
+    order rows (a buyer with very many orders contributes one row per order)
+    and everything is joined back to the rows in a single join on
+    ``order_id``, where adaptive execution can split a hot order.
+
+    ``customer_total_spent`` sums ``total_order_value`` over the buyer's rows
+    (an order counts once per row); recency is fractional days from the
     buyer's last purchase to the latest purchase in ``df``. Rows without a
-    buyer get NULL features.
+    buyer get NULL buyer figures.
     """
-    order_level = df.groupBy("order_id", "customer_unique_id").agg(
+    orders = df.groupBy("order_id").agg(
+        F.sum("order_value").alias("total_order_value"),
+        F.count(F.lit(1)).alias("__rows"),
+        F.max("customer_unique_id").alias("__buyer"),
         F.max("order_purchase_timestamp").alias("__order_ts"),
-        F.sum("total_order_value").alias("__order_spent"),
     )
-    latest = df.agg(F.max("order_purchase_timestamp").alias("__latest"))
+    latest = orders.agg(F.max("__order_ts").alias("__latest"))
     buyers = (
-        order_level.where(F.col("customer_unique_id").isNotNull())
-        .groupBy("customer_unique_id")
+        orders.where(F.col("__buyer").isNotNull())
+        .groupBy(F.col("__buyer").alias("__buyer_key"))
         .agg(
             F.count(F.lit(1)).alias("customer_total_orders"),
-            F.sum("__order_spent").alias("customer_total_spent"),
+            F.sum(F.col("total_order_value") * F.col("__rows")).alias("customer_total_spent"),
             F.max("__order_ts").alias("last_purchase_date"),
         )
         .crossJoin(F.broadcast(latest))
@@ -182,8 +190,9 @@ def add_customer_lifetime(df: DataFrame) -> DataFrame:
         .withColumn("recency", days_between("__latest", "last_purchase_date"))
         .drop("__latest")
     )
-    per_order = order_level.select("order_id", "customer_unique_id").join(buyers, "customer_unique_id", "inner")
-    per_order = per_order.drop("customer_unique_id")
+    per_order = orders.join(buyers, orders["__buyer"] == buyers["__buyer_key"], "left").drop(
+        "__buyer", "__buyer_key", "__rows", "__order_ts"
+    )
     return df.join(per_order, "order_id", "left")
 
 
@@ -203,8 +212,8 @@ def build_fact_stages(tables: dict[str, DataFrame], checkpoint: bool = True) ->
     if checkpoint:
         deduped = materialize(deduped, "fact-deduplicated")
     clamped = clamp_to_percentiles(deduped)
-    enriched = add_delay(add_delivery_time(add_total_order_value(add_order_value(clamped))))
-    enriched = add_customer_lifetime(enriched)
+    enriched = add_delay(add_delivery_time(add_order_value(clamped)))
+    enriched = add_order_and_buyer_totals(enriched)
     enriched = translate_category(enriched, tables["category_translation"])
     fact = enriched.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields])
     return FactStages(joined=joined, before_clamp=deduped, fact=fact)

@@ -13,12 +13,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_fact_plan_stays_in_the_jvm_and_windows_are_partitioned(spark, sf001):
+def test_fact_plan_stays_in_the_jvm_without_global_windows(spark, sf001):
     stages = build_fact_stages(read_raw_tables(spark, sf001), checkpoint=False)
     plan = _plan(stages.fact)
     assert not any(node in plan for node in PYTHON_NODES)
     windows = re.findall(r"Window \[.*?\], \[(.*?)\]", plan)
-    assert windows and all(w.strip() for w in windows)
+    assert all(w.strip() for w in windows)
+    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan
 
 
 def test_analyses_read_only_needed_columns(spark, sf001):
