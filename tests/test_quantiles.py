@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketlens.operators.quantiles import exact_percentiles_row, exact_quantiles
@@ -29,3 +31,19 @@ def test_empty_input_gives_null(spark):
     df = spark.createDataFrame([(None,)], "x double")
     r = exact_percentiles_row(df, {"m": ("x", 0.5)}).first()
     assert r["m"] is None
+
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    values=st.lists(st.one_of(st.none(), st.integers(-50, 50).map(lambda v: v / 4.0)), min_size=0, max_size=300),
+    accuracy=st.sampled_from([10, 100, 10000]),
+)
+def test_property_matches_exact_percentile(spark, values, accuracy):
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = exact_quantiles(df, "x", QS, accuracy=accuracy).first()["quantiles"]
+    want = df.agg(F.percentile("x", F.array(*[F.lit(q) for q in QS]))).first()[0]
+    if want is None:
+        assert all(v is None for v in got)
+    else:
+        assert got == pytest.approx(want, rel=1e-12, abs=1e-12)
