@@ -71,10 +71,18 @@ def _default_output(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{work_dir(spark)}/marketlens/{name}-{dataset_token(data_dir)}"
 
 
-def customer_mart_etl(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Batch job: raw tables -> deduplicated, joined rows -> one row per buyer (CSV)."""
-    mart = etl_stages(read_raw_tables(spark, data_dir)).mart
-    return _write_and_read_csv(mart, output_path or _default_output(spark, data_dir, "customer_mart_etl"))
+def customer_mart_etl(
+    spark: SparkSession, data_dir: str, output_path: str | None = None, audit_path: str | None = None
+) -> DataFrame:
+    """Batch job: raw tables -> deduplicated, joined rows -> one row per buyer (CSV).
+
+    The run also writes its stage audit (rows before and after every dedup
+    and drop) next to the mart, as header CSV.
+    """
+    stages = etl_stages(read_raw_tables(spark, data_dir))
+    target = output_path or _default_output(spark, data_dir, "customer_mart_etl")
+    write_table(stage_audit(stages), audit_path or f"{target.rstrip('/')}-stage-audit", fmt="csv")
+    return _write_and_read_csv(stages.mart, target)
 
 
 def customer_dashboard_mart(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -101,7 +109,7 @@ def churn_threshold_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_threshold_comparison_of(etl, dash)
 
 
-def customer_mart_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_audit(s: EtlStages) -> DataFrame:
     """Rows before and after each dedup, drop and pre-aggregation of the batch job.
 
     Each count is a one-row aggregate; they are unioned into one small table
@@ -109,8 +117,6 @@ def customer_mart_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from marketlens.functions.keys import pad_zip
 
-    s = etl_stages(read_raw_tables(spark, data_dir))
-
     def pair(step: str, table: str, before: DataFrame, after: DataFrame) -> DataFrame:
         b = before.agg(F.count(F.lit(1)).alias("rows_before"))
         a = after.agg(F.count(F.lit(1)).alias("rows_after"))
@@ -133,6 +139,11 @@ def customer_mart_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def customer_mart_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows before and after each dedup, drop and pre-aggregation of the batch job."""
+    return stage_audit(etl_stages(read_raw_tables(spark, data_dir)))
+
+
 def _dedup(t: str) -> str:
     return f"(SELECT DISTINCT * FROM {t})"
 

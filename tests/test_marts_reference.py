@@ -22,3 +22,17 @@ CASES = [
 def test_mart_matches_reference(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     compare_frames(job(spark, data_dir), run_sql(data_dir, sql), rel=1e-7)
+
+
+def test_batch_mart_writes_its_stage_audit(spark, data_root):
+    import os
+    import tempfile
+
+    from marketlens.sources.sinks import read_csv_table
+
+    out = os.path.join(tempfile.mkdtemp(prefix="ml-mart-"), "mart")
+    mart = M.customer_mart_etl(spark, f"{data_root}/sf0.001", output_path=out)
+    assert mart.count() > 0
+    audit = read_csv_table(spark, out + "-stage-audit", "step string, table_name string, rows_before bigint, rows_after bigint")
+    rows = audit.collect()
+    assert len(rows) == 15 and all(r["rows_after"] <= r["rows_before"] for r in rows)
