@@ -35,4 +35,4 @@ def test_batch_mart_writes_its_stage_audit(spark, data_root):
     assert mart.count() > 0
     audit = read_csv_table(spark, out + "-stage-audit", "step string, table_name string, rows_before bigint, rows_after bigint")
     rows = audit.collect()
-    assert len(rows) == 15 and all(r["rows_after"] <= r["rows_before"] for r in rows)
+    assert len(rows) == 14 and all(r["rows_after"] <= r["rows_before"] for r in rows)
