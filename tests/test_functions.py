@@ -9,6 +9,7 @@ from marketlens.functions import clip, days_between, pad_zip, parse_timestamp, r
 
 
 def test_parse_timestamp_accepts_two_layouts_only(spark):
+    # deliberately corrupted timestamp text, made up for the test
     values = [
         ("2019-01-04 10:00:00", dt.datetime(2019, 1, 4, 10, 0)),
         ("2019-10-13", dt.datetime(2019, 10, 13)),
