@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,12 +78,24 @@ def customer_mart_etl(
     """Batch job: raw tables -> deduplicated, joined rows -> one row per buyer (CSV).
 
     The run also writes its stage audit (rows before and after every dedup
-    and drop) next to the mart, as header CSV.
+    and drop) next to the mart, as header CSV. The deduplicated tables and
+    joined rows are kept cached while the mart is written, so the audit's
+    counts read them instead of deduplicating the raw tables again (a lost
+    cache block is recomputed from its lineage).
     """
-    stages = etl_stages(read_raw_tables(spark, data_dir))
-    target = output_path or _default_output(spark, data_dir, "customer_mart_etl")
-    write_table(stage_audit(stages), audit_path or f"{target.rstrip('/')}-stage-audit", fmt="csv")
-    return _write_and_read_csv(stages.mart, target)
+    tables = read_raw_tables(spark, data_dir)
+    stages = etl_stages(tables)
+    cached = [*stages.deduped.values(), stages.joined_deduped]
+    for df in cached:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        target = output_path or _default_output(spark, data_dir, "customer_mart_etl")
+        mart = _write_and_read_csv(stages.mart, target)
+        write_table(stage_audit(stages), audit_path or f"{target.rstrip('/')}-stage-audit", fmt="csv")
+    finally:
+        for df in cached:
+            df.unpersist()
+    return mart
 
 
 def customer_dashboard_mart(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
