@@ -250,8 +250,19 @@ def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FACT_SCHEMA).parquet(path)
 
 
+_STAGES: dict[tuple[str, str], FactStages] = {}
+
+
 def fact_stages(spark: SparkSession, data_dir: str) -> FactStages:
-    return build_fact_stages(read_raw_tables(spark, data_dir))
+    """The fact table's stages for ``data_dir``, built once per application.
+
+    The stages read intermediate tables written to the work folder, so later
+    reports reuse them instead of joining the raw tables again.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _STAGES:
+        _STAGES[key] = build_fact_stages(read_raw_tables(spark, data_dir))
+    return _STAGES[key]
 
 
 __all__ = [
