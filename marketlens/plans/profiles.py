@@ -144,3 +144,35 @@ SELECT * FROM (
   SELECT 'tail', CAST(row_number() OVER (ORDER BY {_TS} DESC NULLS FIRST, order_id DESC NULLS FIRST) AS INTEGER)
          AS rank, {_ORDER_COLS} FROM shop_orders QUALIFY rank <= 5)
 """
+
+
+def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from sending the review survey to its answer, per month and score.
+
+    A review is a distinct (review_id, order_id) pair of the raw reviews;
+    reviews whose creation or answer time cannot be read are left out of the
+    mean but counted in ``reviews``.
+    """
+    from marketlens.functions.timestamps import elapsed_seconds, month_start
+
+    reviews = read_raw_table(spark, data_dir, "order_reviews")
+    pairs = reviews.groupBy("review_id", "order_id").agg(
+        F.max("review_score").alias("review_score"),
+        F.max(parse_timestamp("review_creation_date")).alias("created"),
+        F.max(parse_timestamp("review_answer_timestamp")).alias("answered"),
+    ).where(F.col("created").isNotNull())
+    return pairs.groupBy(month_start("created").alias("month"), "review_score").agg(
+        F.count(F.lit(1)).cast("bigint").alias("reviews"),
+        F.avg(elapsed_seconds("answered", "created") / 3600.0).alias("mean_response_hours"),
+    )
+
+
+REVIEW_RESPONSE_TIME_SQL = f"""
+SELECT CAST(date_trunc('month', created) AS DATE) AS month, review_score, count(*) AS reviews,
+       avg((epoch(answered) - epoch(created)) / 3600.0) AS mean_response_hours
+FROM (SELECT review_id, order_id, max(review_score) AS review_score,
+             max({parsed_ts('review_creation_date')}) AS created,
+             max({parsed_ts('review_answer_timestamp')}) AS answered
+      FROM order_reviews GROUP BY 1, 2) r
+WHERE created IS NOT NULL GROUP BY 1, 2
+"""

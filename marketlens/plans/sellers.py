@@ -81,3 +81,53 @@ SELECT seller_id, seller_state, orders, items, revenue, avg_review, late_rate, m
                 + {VOLUME_WEIGHT} * CASE WHEN m > 0 THEN ln(1 + items) / ln(1 + m) ELSE 0.0 END) AS score
 FROM per, mx
 """)
+
+
+def seller_handover(fact: DataFrame) -> DataFrame:
+    """Per seller: items, items handed to the carrier after their shipping limit, and days to hand over.
+
+    Rows are reduced to the item grain first (an item repeats once per
+    review). An item counts as late when the order's carrier date is after
+    the item's shipping limit; items without both dates are not judged.
+    Hand-over days run from payment approval to the carrier date.
+    """
+    from marketlens.functions.timestamps import days_between
+
+    items = fact.where(F.col("seller_id").isNotNull()).groupBy("seller_id", "order_id", "order_item_id").agg(
+        F.max("order_delivered_carrier_date").alias("carrier"),
+        F.max("shipping_limit_date").alias("limit"),
+        F.max("order_approved_at").alias("approved"),
+    )
+    judged = F.col("carrier").isNotNull() & F.col("limit").isNotNull()
+    per = items.groupBy("seller_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("items"),
+        F.count_if(judged).cast("bigint").alias("judged_items"),
+        F.count_if(judged & (F.col("carrier") > F.col("limit"))).cast("bigint").alias("late_handover_items"),
+        F.avg(days_between("carrier", "approved")).alias("mean_handover_days"),
+    )
+    return per.select(
+        "seller_id", "items", "judged_items", "late_handover_items",
+        F.try_divide(100.0 * F.col("late_handover_items"), F.col("judged_items")).alias("late_handover_pct"),
+        "mean_handover_days",
+    )
+
+
+def seller_delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: share of items handed to the carrier after the shipping limit, and hand-over days."""
+    return seller_handover(load_fact(spark, data_dir))
+
+
+SELLER_DELIVERY_KPIS_SQL = over_fact("""
+, items AS (
+  SELECT seller_id, order_id, order_item_id, max(order_delivered_carrier_date) AS carrier,
+         max(shipping_limit_date) AS lim, max(order_approved_at) AS approved
+  FROM fact WHERE seller_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT seller_id, count(*) AS items,
+       count(*) FILTER (WHERE carrier IS NOT NULL AND lim IS NOT NULL) AS judged_items,
+       count(*) FILTER (WHERE carrier IS NOT NULL AND lim IS NOT NULL AND carrier > lim) AS late_handover_items,
+       CASE WHEN count(*) FILTER (WHERE carrier IS NOT NULL AND lim IS NOT NULL) > 0 THEN
+         100.0::DOUBLE * count(*) FILTER (WHERE carrier IS NOT NULL AND lim IS NOT NULL AND carrier > lim)
+         / count(*) FILTER (WHERE carrier IS NOT NULL AND lim IS NOT NULL) END AS late_handover_pct,
+       avg((epoch(carrier) - epoch(approved)) / 86400.0) AS mean_handover_days
+FROM items GROUP BY 1
+""")

@@ -3,6 +3,7 @@
 import pytest
 
 from marketlens.plans import marts as M
+from marketlens.plans import profiles as P
 from marketlens.plans import sellers as S
 from oracle import compare_frames, run_sql
 
@@ -14,6 +15,8 @@ CASES = [
     (M.churn_threshold_comparison, M.CHURN_THRESHOLD_COMPARISON_SQL),
     (M.customer_mart_stage_audit, M.CUSTOMER_MART_STAGE_AUDIT_SQL),
     (S.seller_performance_score, S.SELLER_PERFORMANCE_SCORE_SQL),
+    (S.seller_delivery_kpis, S.SELLER_DELIVERY_KPIS_SQL),
+    (P.review_response_time, P.REVIEW_RESPONSE_TIME_SQL),
 ]
 
 
