@@ -131,3 +131,84 @@ SELECT seller_id, count(*) AS items,
        avg((epoch(carrier) - epoch(approved)) / 86400.0) AS mean_handover_days
 FROM items GROUP BY 1
 """)
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def haversine_km(lat1, lng1, lat2, lng2):
+    """Great-circle distance in kilometres between two coordinates (degrees)."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dphi = F.radians(lat2 - lat1)
+    dlmb = F.radians(lng2 - lng1)
+    a = F.sin(dphi / 2) ** 2 + F.cos(p1) * F.cos(p2) * F.sin(dlmb / 2) ** 2
+    return 2 * F.lit(EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+
+
+def geography(fact: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Per customer state: buyers, orders, order-grain revenue, mean customer-seller distance.
+
+    Revenue counts each order's payment total once. Distances are measured
+    per item (one row per order item) between the customer's and the
+    seller's zip centroids; items missing either centroid are left out of
+    the mean. The centroid table grows with the zip domain, so its join is
+    left to adaptive execution.
+    """
+    rows = fact.where(F.col("customer_state").isNotNull())
+    orders = rows.groupBy("customer_state", "order_id").agg(F.max("total_payment_value").alias("__paid"))
+    per_state_orders = orders.groupBy("customer_state").agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.coalesce(F.sum("__paid"), F.lit(0.0)).alias("revenue"),
+    )
+    buyers = rows.groupBy("customer_state").agg(F.count_distinct("customer_unique_id").cast("bigint").alias("buyers"))
+    items = rows.groupBy("customer_state", "order_id", "order_item_id").agg(
+        F.max("geolocation_lat").alias("__clat"),
+        F.max("geolocation_lng").alias("__clng"),
+        F.max("seller_zip_code_prefix").alias("__szip"),
+    )
+    c = centroids.select(
+        F.col("geolocation_zip_code_prefix").alias("__szip"),
+        F.col("geolocation_lat").alias("__slat"),
+        F.col("geolocation_lng").alias("__slng"),
+    )
+    dist = items.join(c, "__szip", "left").groupBy("customer_state").agg(
+        F.avg(haversine_km(F.col("__clat"), F.col("__clng"), F.col("__slat"), F.col("__slng"))).alias(
+            "mean_distance_km"
+        )
+    )
+    return buyers.join(per_state_orders, "customer_state").join(dist, "customer_state", "left").select(
+        "customer_state", "buyers", "orders", "revenue", "mean_distance_km"
+    )
+
+
+def customer_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers, orders, revenue and mean customer-to-seller distance per customer state."""
+    from marketlens.operators.aggregates import geo_centroids
+    from marketlens.sources.raw import read_raw_table
+
+    return geography(load_fact(spark, data_dir), geo_centroids(read_raw_table(spark, data_dir, "geolocation")))
+
+
+def _geography_sql() -> str:
+    from marketlens.plans.fact_sql import zip_centroids_sql
+
+    return over_fact(f"""
+, rows AS (SELECT * FROM fact WHERE customer_state IS NOT NULL),
+o AS (SELECT customer_state, count(*) AS orders, coalesce(sum(paid), 0.0) AS revenue
+      FROM (SELECT customer_state, order_id, max(total_payment_value) AS paid FROM rows GROUP BY 1, 2) x GROUP BY 1),
+b AS (SELECT customer_state, count(DISTINCT customer_unique_id) AS buyers FROM rows GROUP BY 1),
+i AS (SELECT customer_state, order_id, order_item_id, max(geolocation_lat) AS clat, max(geolocation_lng) AS clng,
+             max(seller_zip_code_prefix) AS szip FROM rows GROUP BY 1, 2, 3),
+c AS ({zip_centroids_sql()}),
+d AS (SELECT customer_state,
+             avg(2 * {EARTH_RADIUS_KM} * asin(sqrt(least(1.0,
+                 pow(sin(radians(c.geolocation_lat - clat) / 2), 2)
+                 + cos(radians(clat)) * cos(radians(c.geolocation_lat))
+                   * pow(sin(radians(c.geolocation_lng - clng) / 2), 2))))) AS mean_distance_km
+      FROM i LEFT JOIN c ON i.szip = c.geolocation_zip_code_prefix GROUP BY 1)
+SELECT b.customer_state, buyers, orders, revenue, mean_distance_km
+FROM b JOIN o ON b.customer_state = o.customer_state LEFT JOIN d ON b.customer_state = d.customer_state
+""")
+
+
+CUSTOMER_GEOGRAPHY_SQL = _geography_sql()

@@ -17,6 +17,7 @@ CASES = [
     (S.seller_performance_score, S.SELLER_PERFORMANCE_SCORE_SQL),
     (S.seller_delivery_kpis, S.SELLER_DELIVERY_KPIS_SQL),
     (P.review_response_time, P.REVIEW_RESPONSE_TIME_SQL),
+    (S.customer_geography, S.CUSTOMER_GEOGRAPHY_SQL),
 ]
 
 
