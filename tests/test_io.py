@@ -35,3 +35,16 @@ def test_publish_replaces_whole_output(spark):
     publish_table(spark.range(3), target)
     assert spark.read.parquet(target).count() == 3
     assert sorted(os.listdir(base)) == ["table"]
+
+
+def test_failed_publish_keeps_previous_output(spark):
+    from pyspark.sql import functions as F
+
+    base = tempfile.mkdtemp(prefix="ml-pub-")
+    target = os.path.join(base, "table")
+    publish_table(spark.range(4), target)
+    # a write that fails while running, standing in for an interrupted job
+    failing = spark.range(100).select(F.when(F.col("id") == 77, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception):
+        publish_table(failing, target)
+    assert sorted(r["id"] for r in spark.read.parquet(target).collect()) == [0, 1, 2, 3]
