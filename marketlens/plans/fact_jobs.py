@@ -76,10 +76,14 @@ def validation_report(fact: DataFrame) -> DataFrame:
 
 
 def fact_table_build(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Build and publish the fact table, run its validation report, return it."""
+    """Build and publish the fact table, write its validation report beside it, return it.
+
+    The report (``<output>-validation``, header CSV) informs; a failed check
+    never stops the build.
+    """
     path = write_fact(spark, data_dir, output_path)
     fact = spark.read.schema(FACT_SCHEMA).parquet(path)
-    validation_report(fact).collect()  # a 19-row report; it informs, it never stops the build
+    publish_table(validation_report(fact), f"{path.rstrip('/')}-validation", fmt="csv")
     return fact
 
 

@@ -48,3 +48,14 @@ def test_failed_publish_keeps_previous_output(spark):
     with pytest.raises(Exception):
         publish_table(failing, target)
     assert sorted(r["id"] for r in spark.read.parquet(target).collect()) == [0, 1, 2, 3]
+
+
+def test_fact_build_writes_validation_beside_the_table(spark, data_root):
+    from marketlens.plans.fact_jobs import fact_table_build
+
+    out = os.path.join(tempfile.mkdtemp(prefix="ml-fact-"), "fact")
+    fact = fact_table_build(spark, f"{data_root}/sf0.001", output_path=out)
+    report = read_csv_table(spark, out + "-validation", "check string, column_name string, value bigint, passed boolean")
+    rows = {(r["check"], r["column_name"]): r for r in report.collect()}
+    assert len(rows) == 19
+    assert rows[("row_count", None)]["value"] == fact.count()
