@@ -59,3 +59,29 @@ def test_fact_build_writes_validation_beside_the_table(spark, data_root):
     rows = {(r["check"], r["column_name"]): r for r in report.collect()}
     assert len(rows) == 19
     assert rows[("row_count", None)]["value"] == fact.count()
+
+
+def test_csv_raw_tables_give_the_same_fact_table(spark, data_root):
+    from marketlens.plans.fact import build_fact_stages
+    from marketlens.sources.raw import RAW_TABLES, read_raw_table
+
+    src = f"{data_root}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="ml-csv-raw-")
+    for t in RAW_TABLES:
+        write_csv(read_raw_table(spark, src, t), os.path.join(folder, f"{t}.csv"))
+    from_csv = build_fact_stages(read_raw_tables(spark, folder, fmt="csv"), checkpoint=False).fact
+    from_parquet = build_fact_stages(read_raw_tables(spark, src), checkpoint=False).fact
+    assert from_csv.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_csv).count() == 0
+
+
+def test_csv_with_bom_crlf_and_quoted_newlines(spark):
+    from marketlens.sources.raw import read_raw_table
+
+    folder = tempfile.mkdtemp(prefix="ml-csv-bom-")
+    os.makedirs(os.path.join(folder, "category_translation.csv"))
+    # made-up lookup rows written the way spreadsheet exports look
+    text = '\ufeffproduct_category_name,product_category_name_english\r\ncama,"bed ""king"""\r\n"mesa\nposta",NA\r\n'
+    with open(os.path.join(folder, "category_translation.csv", "part-0.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+    rows = read_raw_table(spark, folder, "category_translation", fmt="csv").collect()
+    assert [tuple(r) for r in rows] == [("cama", 'bed "king"'), ("mesa\nposta", "NA")]
