@@ -78,16 +78,16 @@ def score_texts(docs: DataFrame, train: Column, prior: float = 200.0, smoothing:
     def total(group: np.ndarray, seen: np.ndarray) -> np.ndarray:
         return np.bincount(group, weights=seen).astype(np.uint64)[group]
 
-    def size(tables):
-        for batch in tables:
-            for keys, data in zip(batch["keys"], batch["data"]):
-                keys, data = np.frombuffer(keys.as_py(), np.uint64), lookup.unpacked(data.as_py(), np.uint32)
-                known = (keys & np.uint64(1) == 0) & (data > 0)
-                yield pa.RecordBatch.from_pydict({"word": keys[known].view(np.int64), "n": data[known].astype(np.int64)})
+    def size(table: pa.Table) -> pa.Table:
+        """Tokens and distinct tokens among a shard's keys; those of words are even."""
+        keys = np.concatenate([lookup.unpacked_keys(x.as_py()) for x in table["keys"]])
+        seen = np.concatenate([lookup.unpacked(x.as_py(), np.uint32) for x in table["data"]])
+        known = (keys & np.uint64(1) == 0) & (seen > 0)
+        return pa.table({"tokens": [int(seen[known].sum())], "types": [len(np.unique(keys[known]))]})
 
     asked = dealt.groupBy("chunk").applyInArrow(ask, lookup.ASKED)
-    words = asked.mapInArrow(size, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    sizes = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types"))
+    sizes = asked.groupBy("shard").applyInArrow(size, "tokens long, types long")
+    sizes = sizes.agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types"))
     replies = lookup.answers(asked, total, np.uint32).crossJoin(F.broadcast(sizes))
 
     def walk(table: pa.Table, replies: pa.Table) -> pa.Table:

@@ -38,10 +38,20 @@ def packed(values: np.ndarray) -> bytes:
 
 
 def unpacked(data: bytes, dtype: type) -> np.ndarray:
+    """The array behind :func:`packed` bytes."""
     width = np.dtype(dtype).itemsize
     return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(width, -1).T).view(dtype).ravel()
 
 
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as packed differences, of which the leading bytes are 0."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+
+
 def question(chunk: int, keys: np.ndarray, data: np.ndarray, shards: int) -> pa.Table:
     """One row per shard for a chunk's sorted distinct ``uint64`` keys with a value each."""
     edges = np.array([(i << 64) // shards for i in range(1, shards)], dtype=np.uint64)
@@ -51,7 +61,7 @@ def question(chunk: int, keys: np.ndarray, data: np.ndarray, shards: int) -> pa.
         {
             "shard": pa.array(filled, pa.int32()),
             "chunk": pa.array([chunk] * len(filled), pa.int32()),
-            "keys": pa.array([keys[cuts[i] : cuts[i + 1]].tobytes() for i in filled], pa.binary()),
+            "keys": pa.array([packed_keys(keys[cuts[i] : cuts[i + 1]]) for i in filled], pa.binary()),
             "data": pa.array([packed(data[cuts[i] : cuts[i + 1]]) for i in filled], pa.binary()),
         }
     )
@@ -65,7 +75,7 @@ def answers(asked: DataFrame, reply: Callable[[np.ndarray, np.ndarray], np.ndarr
     """
 
     def shard(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in table["keys"]]
+        keys = [unpacked_keys(x.as_py()) for x in table["keys"]]
         data = np.concatenate([unpacked(x.as_py(), dtype) for x in table["data"]])
         _, group = np.unique(np.concatenate(keys), return_inverse=True)
         cuts = np.cumsum([len(x) for x in keys])[:-1]
@@ -79,3 +89,4 @@ def answered(table: pa.Table, dtype: type) -> np.ndarray:
     """All answers for a chunk, aligned with its sorted distinct keys."""
     rows = sorted(zip(table["shard"].to_pylist(), table["data"].to_pylist()))
     return np.concatenate([unpacked(x, dtype) for _, x in rows]) if rows else np.zeros(0, dtype=dtype)
+
