@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.session import materialize
+from marketlens.session import materialize, release
 
 
 def _star(edges: DataFrame, large: bool) -> DataFrame:
@@ -26,7 +26,8 @@ def components(edges: DataFrame) -> DataFrame:
     """
     edges, before = materialize(edges.select("a", "b").where("a != b").distinct(), "edges"), None
     while True:
-        edges = materialize(_star(_star(edges, True), False).where("a != b").distinct(), "edges")
+        last, edges = edges, materialize(_star(_star(edges, True), False).where("a != b").distinct(), "edges")
+        release(last)
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(

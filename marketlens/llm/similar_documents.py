@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import components
-from marketlens.llm.similar_sets import compared, shingle_sets
+from marketlens.llm.similar_sets import compared, shingle_sets, text_key
 from marketlens.session import materialize
 
 LINKS = "a long, b long"
@@ -110,15 +110,8 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return values[starts], starts, np.append(starts[1:], len(values))
 
 
-def group_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """For every row of ``docs`` (doc_id, text), ``n_shingles`` and ``component_id``.
-
-    Sets are the distinct five-word shingles of the text with A-Z lower-cased;
-    a shorter text is one shingle. Documents link if their sets' intersection is at least ``percent``
-    of the union, and ``component_id`` is the smallest doc_id reachable by
-    links. Null and blank texts link with nothing; null ids come last in a group, and are
-    their own component if there is no other id.
-    """
+def _linked(docs: DataFrame, percent: int) -> DataFrame:
+    """doc_id, text_key, n_shingles and component (equal for linked documents) of every row."""
     all_sets = materialize(shingle_sets(docs, lower=True, percent=percent), "document-sets")
 
     def compare(table: pa.Table) -> pa.Table:
@@ -129,18 +122,41 @@ def group_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
         return pa.table({"a": items[group[linked]], "b": items[linked]})
 
     # Equal sets from several chunks are compared once.
-    holders = all_sets.where("tokens IS NOT NULL").select("item", "doc_id").groupBy("item").agg(F.min("doc_id").alias("doc_id"))
-    distinct = all_sets.where("tokens IS NOT NULL").join(holders, ["item", "doc_id"]).dropDuplicates(["item"])
-    links = compared(distinct.select("item", "size", "tokens", "shingles"), compare, LINKS)
-    roots = components(links)
-    named = all_sets.select("doc_id", "size", "item").join(roots, F.col("item") == F.col("node"), "left")
-    named = named.select("doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("root", "item").alias("component"))
-    named = materialize(named, "document-components")
+    whole = all_sets.where("size(tokens) > 0")
+    holders = whole.groupBy("item").agg(F.min("text_key").alias("text_key"))
+    distinct = whole.join(holders, ["item", "text_key"]).dropDuplicates(["item"])
+    roots = components(compared(distinct.select("item", "size", "tokens", "shingles"), compare, LINKS))
+    named = all_sets.select("doc_id", "text_key", "size", "item").join(roots, F.col("item") == F.col("node"), "left")
+    component = F.coalesce("root", "item").alias("component")
+    return materialize(named.select("doc_id", "text_key", F.col("size").cast("long").alias("n_shingles"), component), "components")
+
+
+def group_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """For every row of ``docs`` (doc_id, text), ``n_shingles`` and ``component_id``.
+
+    Sets are the distinct five-word shingles of the text with A-Z lower-cased;
+    a shorter text is one shingle. Documents link if their sets' intersection
+    is at least ``percent`` of the union, and ``component_id`` is the smallest
+    doc_id reachable by links (null if only null ids are). Null and blank texts link with nothing.
+    """
+    named = _linked(docs, percent)
     least = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     alone = named.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return named.where("n_shingles > 0").join(least, "component").select("doc_id", "n_shingles", "component_id").union(alone)
 
 
+def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of similar ones: that with the smallest id (null last).
+
+    Of equal rows one is left; null and blank texts all stay.
+    """
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    kept = _linked(docs, percent).where("n_shingles > 0").groupBy("component").agg(F.min_by("text_key", order).alias("_key"))
+    worded = F.coalesce(F.col("text").rlike("[^\\x20\\x09-\\x0D]"), F.lit(False))
+    ours = docs.where(worded).withColumn("_key", text_key()).join(kept.select("_key"), "_key").dropDuplicates(["_key"])
+    return ours.select(*[F.col(f"`{c}`") for c in docs.columns]).union(docs.where(~worded))
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents whose five-word shingles overlap by four fifths or more."""
     return group_similar(spark.read.parquet(f"{data_dir}/documents.parquet"))

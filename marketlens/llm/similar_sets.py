@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm import lookup
@@ -26,7 +26,12 @@ from marketlens.llm.components import components
 from marketlens.llm.words import Words, mixed, shingles, text_bytes
 
 _PROBE = ~np.uint64(0xFFFF)
-SETS = "doc_id long, line int, size int, item long, tokens array<long>, shingles binary"
+SETS = "doc_id long, text_key long, line int, size int, item long, tokens array<long>, shingles binary"
+
+
+def text_key() -> Column:
+    """Tells rows apart even if ids are null or repeated; only equal rows share it."""
+    return F.xxhash64("doc_id", "text")
 
 
 def lines(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -72,7 +77,7 @@ def shingle_sets(docs: DataFrame, by_line: bool = False, lower: bool = False, pe
     Rows that can have a partner with another set also have their rarest
     ``tokens`` and all ``shingles``; of equal sets in a chunk, one has them.
     """
-    dealt, chunks = lookup.in_chunks(docs.select("doc_id", "text"))
+    dealt, chunks = lookup.in_chunks(docs.select("doc_id", "text", text_key().alias("text_key")))
 
     def ask(table: pa.Table) -> pa.Table:
         sets = Sets(table, by_line, lower)
@@ -99,6 +104,7 @@ def shingle_sets(docs: DataFrame, by_line: bool = False, lower: bool = False, pe
         out = pa.table(
             {
                 "doc_id": table["doc_id"].combine_chunks().take(pa.array(sets.rows)),
+                "text_key": table["text_key"].combine_chunks().take(pa.array(sets.rows)),
                 "line": sets.line.astype(np.int32),
                 "size": sets.sizes.astype(np.int32),
                 "item": sets.item,
