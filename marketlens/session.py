@@ -61,6 +61,10 @@ def build_session(app_name: str = "marketlens", master: str | None = None) -> Sp
     )
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TABLES: set[str] = set()
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Cut the lineage: write ``df`` once as a Parquet table in the shared work folder.
 
@@ -69,9 +73,30 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     rather than an RDD checkpoint: the write goes through adaptive execution
     (small outputs become few files), the read splits by file size, and later
     reads prune columns and push filters into the scan. The table survives
-    the loss of any executor.
+    the loss of any executor, so the shuffle files behind it are removed as
+    soon as it is complete. :func:`release` removes the table itself.
     """
     spark = df.sparkSession
-    path = f"{work_dir(spark)}/marketlens/tables/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    folder = f"{name}-{uuid.uuid4().hex}"
+    path = f"{work_dir(spark)}/marketlens/tables/{folder}"
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    _TABLES.add(folder)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` wrote in this run and that nothing will read again."""
+    for table in tables:
+        folders = {f.rsplit("/", 2)[0] + "/" + f.rsplit("/", 2)[1] for f in table.inputFiles()}
+        for folder in folders:
+            token = folder.rsplit("/", 1)[1]
+            if token in _TABLES:
+                spark = table.sparkSession
+                path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+                _TABLES.discard(token)
