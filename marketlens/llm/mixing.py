@@ -122,7 +122,8 @@ class Mix:
         block = _scattered(F.pmod("index", "blocks"), F.col("blocks"), F.xxhash64("source_no"))
         slots = slots.select("source_no", block.alias("block"), place.alias("slot"))
         self.docs = rows.withColumnRenamed("_size", "size")
-        self.pieces = slots.join(packed, ["source_no", "block"]).select(
+        # Spark would judge the slots by the few rows that they are made from, and broadcast them.
+        self.pieces = slots.hint("merge").join(packed, ["source_no", "block"]).select(
             F.floor(F.col("slot") / shard_blocks).alias("shard"), "slot", "_row", "first_word", "words"
         )
 

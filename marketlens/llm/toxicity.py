@@ -91,7 +91,8 @@ def train(
     slots = [x[common[x]] for x in slots]
     table = np.concatenate([model.weights[:, None], model.vectors], axis=1)
     squares = np.full_like(table, 1e-3)
-    for _ in range(passes):
+    # A small sample is gone through more often, for enough steps.
+    for _ in range(max(passes, 400 * batch // len(slots))):
         order = random.permutation(len(slots))
         for i in range(0, len(order), batch):
             rows = order[i : i + batch]
