@@ -5,82 +5,42 @@ distributed aggregate; only the final conversion of a statistic into a
 p-value (or of a confidence level into a critical value) needs these
 special functions. They are evaluated on the single aggregated row through
 vectorised pandas UDFs, so no per-row Python runs over the data itself.
-
-The regularised incomplete beta function uses the continued-fraction
-expansion evaluated with the modified Lentz method (Press et al.,
-*Numerical Recipes*, section 6.4).
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 500
-
-
-def _beta_continued_fraction(x: float, a: float, b: float) -> float:
-    qab = a + b
-    qap = a + 1.0
-    qam = a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    if abs(d) < _TINY:
-        d = _TINY
-    d = 1.0 / d
-    h = d
-    for m in range(1, _MAX_ITER + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        if abs(d) < _TINY:
-            d = _TINY
-        c = 1.0 + aa / c
-        if abs(c) < _TINY:
-            c = _TINY
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        if abs(d) < _TINY:
-            d = _TINY
-        c = 1.0 + aa / c
-        if abs(c) < _TINY:
-            c = _TINY
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def regularized_beta(x: float, a: float, b: float) -> float:
-    """I_x(a, b) for 0 <= x <= 1 and a, b > 0."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_continued_fraction(x, a, b) / a
-    return 1.0 - front * _beta_continued_fraction(1.0 - x, b, a) / b
+# Nodes on each piece of the integral; the integrand is smooth.
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(40)
+_PIECES = 12
 
 
 def t_two_sided_p(t: float, df: float) -> float:
-    """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
+    """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom.
+
+    With ``t = sqrt(df) * tan(u)`` the density becomes ``cos(u) ** (df - 1)`` up
+    to a constant, and the tail an integral of ``sin(v) ** (df - 1)`` from 0 to
+    the angle whose tangent is ``sqrt(df) / |t|``.
+    """
     if t is None or df is None or math.isnan(t) or math.isnan(df) or df <= 0:
         return float("nan")
     if math.isinf(t):
         return 0.0
-    return regularized_beta(df / (df + t * t), df / 2.0, 0.5)
+    end = math.atan2(math.sqrt(df), abs(t))
+    # Far below the end the integrand is too small to count.
+    reach = min(end, 60.0 / max((df - 1) / math.tan(end), 1e-9), 12.0 / math.sqrt(max(df - 1, 1e-9)))
+    edges = np.linspace(end - reach, end, _PIECES + 1)
+    half = np.diff(edges)[:, None] / 2
+    angles = edges[:-1, None] + half * (1 + _NODES)
+    scale = math.lgamma((df + 1) / 2) - math.lgamma(df / 2) + math.log(2 / math.sqrt(math.pi))
+    return min(1.0, float((np.exp(scale + (df - 1) * np.log(np.sin(angles))) * half * _WEIGHTS).sum()))
 
 
 def t_critical_value(confidence: float, df: float) -> float:

@@ -8,18 +8,6 @@ from pyspark.sql import functions as F
 # Fallback category label when a product has no category at all.
 UNKNOWN_CATEGORY = "Unknown"
 
-# Largest lookup broadcast to every task; bigger lookups are joined by shuffle.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    The check is a count of a small dimension table (one number reaches the
-    driver); above the bound the join is left to the planner.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def translate_category(
     df: DataFrame,
@@ -30,13 +18,13 @@ def translate_category(
     """Attach the English category name: translated, else original, else ``Unknown``.
 
     The lookup holds one row per category of the catalogue (a fixed domain
-    of a few dozen entries); it is broadcast once its size is checked.
+    of a few dozen entries), which adaptive execution broadcasts.
     """
     lk = lookup.select(
         F.col("product_category_name").alias("__cat_key"),
         F.col("product_category_name_english").alias("__cat_english"),
     )
-    out = df.join(broadcast_if_small(lk), F.col(source_col) == F.col("__cat_key"), "left")
+    out = df.join(lk, F.col(source_col) == F.col("__cat_key"), "left")
     return out.withColumn(
         target_col, F.coalesce(F.col("__cat_english"), F.col(source_col), F.lit(UNKNOWN_CATEGORY))
     ).drop("__cat_key", "__cat_english")

@@ -1,106 +1,87 @@
-"""Exact and approximate quantiles with bounded memory.
+"""Exact and approximate quantiles whose tasks stay small however many rows there are.
 
 Exact quantiles use linear interpolation between order statistics at
 position ``q * (n - 1)`` (counting from 0), the definition pandas and most
 dashboards use.
 
-A single global ``percentile`` aggregate would merge one value -> count entry
-per *distinct* value in one final task, which does not scale to
-high-cardinality measures (delivery times in seconds, coordinates). The exact
-quantiles here take two distributed passes instead:
-
-1. ``percentile_approx`` (a Greenwald-Khanna summary with rank error
-   ``n / accuracy``) brackets each target rank between two values ``lo`` and
-   ``hi`` taken a few rank errors below and above the target;
-2. one aggregate counts the values below ``lo`` and collects only the values
-   inside ``[lo, hi]`` (about ``8 n / accuracy`` of them) plus the nearest
-   value on either side, from which the two order statistics around the
-   target position are read exactly.
-
-Both passes are partially aggregated inside each task, so no task ever holds
-more than one band per quantile. Groups (``by``) are processed together; the
-per-group bracket table is broadcast, so ``by`` is meant for a bounded set of
-groups such as the columns of a table.
+The rows are first reduced to one count per distinct value. For each rank that
+is needed, the range of values is divided into equal buckets, the
+bucket that holds the rank is found from the buckets' counts, and it is divided
+again. The few values left in the last bucket are put in order. Every step is a
+partial aggregate, so values that many rows share cost no more than others, and no
+task collects a share of the rows.
+
+Groups (``by``) are processed together; one row per group and rank is
+broadcast, so ``by`` is meant for a bounded set of groups such as the columns of a table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 1_000_000
-_MARGIN_ERRORS = 4
+from marketlens.session import materialize
+
+_BUCKETS = 4096
+_DIVISIONS = 2
 
 
-def exact_quantiles(
-    df: DataFrame,
-    value: str | Column,
-    qs: Sequence[float],
-    by: Sequence[str] = (),
-    accuracy: int = DEFAULT_ACCURACY,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str | Column, qs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles of ``value`` per group: ``*by, n, quantiles`` (array aligned with ``qs``).
 
-    NULL values are ignored; a group without values has NULL quantiles.
+    NULL values are ignored. A group without values has no row; without
+    ``by`` there is always one row, with NULL quantiles if there are no values.
     """
-    qs = [float(q) for q in qs]
     x = (F.col(value) if isinstance(value, str) else value).cast("double")
-    data = df.select(*[F.col(c) for c in by], x.alias("__x")).where(F.col("__x").isNotNull())
-    margin = _MARGIN_ERRORS / float(accuracy)
-    lo_q = [max(0.0, q - margin) for q in qs]
-    hi_q = [min(1.0, q + margin) for q in qs]
-    brackets = data.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.percentile_approx("__x", lo_q, accuracy).alias("__lo"),
-        F.percentile_approx("__x", hi_q, accuracy).alias("__hi"),
+    keys = list(by) or ["__all"]
+    named = [F.col(c) for c in by] or [F.lit(0).alias("__all")]
+    values = df.select(*named, x.alias("__x")).where("__x IS NOT NULL")
+    # Written once, as each division reads the counts again.
+    counts = materialize(values.groupBy(*keys, "__x").agg(F.count("*").alias("__times")), "value-counts")
+    totals = counts.groupBy(*keys).agg(F.sum("__times").alias("__n"), F.min("__x").alias("__lo"), F.max("__x").alias("__hi"))
+
+    positions = [F.lit(float(q)) * (F.col("__n") - 1) for q in qs]
+    ranks = F.array_distinct(F.array(*[f(p) for p in positions for f in (F.floor, F.ceil)]))
+    places = totals.select(*keys, F.explode(ranks).alias("__rank"), "__lo", "__hi", F.lit(0).cast("long").alias("__below"))
+
+    def at_rank(rows: DataFrame, order: str) -> DataFrame:
+        """The row of each rank's running count that reaches the rank."""
+        upto = F.col("__below") + F.sum("__times").over(Window.partitionBy(*keys, "__rank").orderBy(order))
+        rows = rows.withColumn("__upto", upto)
+        return rows.where((F.col("__upto") > F.col("__rank")) & (F.col("__upto") - F.col("__times") <= F.col("__rank")))
+
+    def inside(places: DataFrame) -> DataFrame:
+        return counts.join(F.broadcast(places), keys).where("__x BETWEEN __lo AND __hi")
+
+    for _ in range(_DIVISIONS):
+        share = (F.col("__x") - F.col("__lo")) / (F.col("__hi") - F.col("__lo"))
+        bucket = F.when(F.col("__hi") > F.col("__lo"), F.least(F.floor(share * _BUCKETS), F.lit(_BUCKETS - 1))).otherwise(0)
+        buckets = inside(places).groupBy(*keys, "__rank", "__below", bucket.alias("__bucket")).agg(
+            F.sum("__times").alias("__times"), F.min("__x").alias("__lo"), F.max("__x").alias("__hi")
+        )
+        below = (F.col("__upto") - F.col("__times")).alias("__below")
+        places = at_rank(buckets, "__bucket").select(*keys, "__rank", "__lo", "__hi", below)
+    # Two values per quantile.
+    found = at_rank(inside(places), "__x").groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("__rank", "__x"))).alias("__values")
     )
-    b = F.broadcast(brackets)
-    joined = data.join(b, list(by), "inner") if by else data.crossJoin(b)
-    aggs = []
-    for i in range(len(qs)):
-        lo, hi = F.col("__lo")[i], F.col("__hi")[i]
-        aggs.append(F.count_if(F.col("__x") < lo).alias(f"__below{i}"))
-        aggs.append(F.collect_list(F.when((F.col("__x") >= lo) & (F.col("__x") <= hi), F.col("__x"))).alias(f"__band{i}"))
-        # The nearest values outside the band widen it by one rank on each
-        # side, covering the rank just past a bracket that falls one short.
-        aggs.append(F.max(F.when(F.col("__x") < lo, F.col("__x"))).alias(f"__prev{i}"))
-        aggs.append(F.min(F.when(F.col("__x") > hi, F.col("__x"))).alias(f"__next{i}"))
-    banded = joined.groupBy(*by, "__n").agg(*aggs)
+    out = totals.select(*keys, "__n").join(found, keys)
     if not by:
-        # An input without values still yields one row (n = 0, NULL quantiles).
-        banded = brackets.select("__n").join(banded, "__n", "left")
-    values = []
-    n = F.col("__n")
-    for i, q in enumerate(qs):
-        prev, nxt = F.col(f"__prev{i}"), F.col(f"__next{i}")
-        band = F.concat(
-            F.when(prev.isNotNull(), F.array(prev)).otherwise(F.array().cast("array<double>")),
-            F.array_sort(F.col(f"__band{i}")),
-            F.when(nxt.isNotNull(), F.array(nxt)).otherwise(F.array().cast("array<double>")),
-        )
-        pos = F.lit(q) * (n - 1)
-        k0 = F.floor(pos)
-        k1 = F.ceil(pos)
-        below = F.col(f"__below{i}") - F.when(prev.isNotNull(), 1).otherwise(0)
-        i0 = k0 - below + 1
-        i1 = k1 - below + 1
-
-        def pick(idx: Column) -> Column:
-            return F.when((idx >= 1) & (idx <= F.size(band)), F.try_element_at(band, idx.cast("int")))
-
-        v0, v1 = pick(i0), pick(i1)
-        # v0 + frac * (v1 - v0) is exact when the two neighbours are equal.
-        interpolated = F.when(k0 == k1, v0).otherwise(v0 + (pos - k0) * (v1 - v0))
-        values.append(F.when(n > 0, interpolated))
-    return banded.select(*by, n.cast("bigint").alias("n"), F.array(*values).alias("quantiles"))
+        out = df.sparkSession.range(1).select(F.lit(0).alias("__all")).join(out, "__all", "left").fillna(0, ["__n"])
+    quantiles = []
+    for position in positions:
+        low, high = (F.try_element_at("__values", f(position)) for f in (F.floor, F.ceil))
+        # low + fraction * (high - low) is exact when the two neighbours are equal.
+        quantiles.append(low + (position - F.floor(position)) * (high - low))
+    return out.select(*by, F.col("__n").cast("bigint").alias("n"), F.array(*quantiles).alias("quantiles"))
 
 
-def exact_percentiles_row(df: DataFrame, spec: Mapping[str, tuple[str, float]], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def exact_percentiles_row(df: DataFrame, spec: Mapping[str, tuple[str, float]]) -> DataFrame:
     """One row with ``alias -> exact percentile of column at q`` for each entry.
 
-    All columns are handled in one two-pass computation: the columns are
+    All columns are handled in one computation: they are
     unpivoted to ``(column, value)`` and grouped by column.
     """
     columns = sorted({c for c, _ in spec.values()})
@@ -108,7 +89,7 @@ def exact_percentiles_row(df: DataFrame, spec: Mapping[str, tuple[str, float]],
     long = df.select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("__c"), F.col(c).cast("double").alias("__v")) for c in columns]))
     )
-    per_col = exact_quantiles(long, "__v", qs, by=["__c"], accuracy=accuracy)
+    per_col = exact_quantiles(long, "__v", qs, by=["__c"])
     pivot = per_col.agg(*[F.max(F.when(F.col("__c") == c, F.col("quantiles"))).alias(f"__q_{i}") for i, c in enumerate(columns)])
     outs = [F.col(f"__q_{columns.index(c)}")[qs.index(float(q))].alias(alias) for alias, (c, q) in spec.items()]
     return pivot.select(*outs)

@@ -2,7 +2,7 @@
 
 Features are standardised with the population standard deviation, then
 clustered with MLlib's distributed k-means (k-means|| seeding) from several
-seeds; the lowest-cost model wins. A few Lloyd refinement passes follow,
+seeds; the lowest-cost model wins. Lloyd refinement passes follow,
 written as DataFrame expressions over the ``k`` centres: each pass assigns
 every buyer to its nearest centre (ties to the lower label) and recomputes
 the centres as cluster means, until the assignment is stable. Labels are
@@ -27,11 +27,12 @@ from marketlens.session import materialize
 RFM_COLUMNS = ("Recency", "Frequency", "Monetary")
 
 
+def _distance(zcols: Sequence[str], center: list[float]) -> Column:
+    return sum(((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(zcols, center)), F.lit(0.0))
+
+
 def _nearest(zcols: Sequence[str], centers: list[list[float]]) -> Column:
-    dists = [
-        sum(((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(zcols, center)), F.lit(0.0))
-        for center in centers
-    ]
+    dists = [_distance(zcols, center) for center in centers]
     k = len(centers)
     expr = None
     for i in range(k - 1):
@@ -49,7 +50,6 @@ def kmeans_segments(
     seed: int = 42,
     restarts: int = 10,
     max_iter: int = 50,
-    refine_passes: int = 30,
     parallel_restarts: int = 4,
     columns: Sequence[str] = RFM_COLUMNS,
     order_by: str = "Monetary",
@@ -74,22 +74,26 @@ def kmeans_segments(
         fits = list(pool.map(fit, range(restarts)))
     centers = min(fits, key=lambda f: (f[0], f[1]))[2]
     base = points.drop("__features")
-    assigned = None
-    previous = None
-    for _ in range(refine_passes + 1):
-        assigned = base.withColumn("__label", _nearest(zcols, centers))
-        stats = assigned.groupBy("__label").agg(
-            *[F.avg(c).alias(c) for c in zcols], F.avg(order_by).alias("__order"), F.count(F.lit(1)).alias("__n")
-        ).collect()
-        if len(stats) < len(centers):
-            break
-        ordered = sorted(stats, key=lambda r: (r["__order"], r["__label"]))
-        new_centers = [[float(r[c]) for c in zcols] for r in ordered]
-        signature = [(r["__label"], r["__n"]) for r in ordered]
-        if new_centers == centers and signature == previous:
+    # Each pass lowers the total distance, so the assignment becomes stable.
+    while True:
+        near = base.withColumn("__label", _nearest(zcols, centers))
+        means = near.groupBy("__label").agg(*[F.avg(c).alias(c) for c in zcols], F.avg(order_by).alias("__order"))
+        found = {r["__label"]: r for r in means.collect()}
+        moved = [[float(found[i][c]) for c in zcols] if i in found else centers[i] for i in range(len(centers))]
+        empty = [i for i in range(len(centers)) if i not in found]
+        if empty:
+            # A cluster without buyers starts again at those farthest from their centre.
+            gap = F.least(*[_distance(zcols, c) for c in centers], F.lit(float("inf")))
+            far = base.select(*zcols, gap.alias("__gap")).where("__gap > 0").distinct().orderBy(F.desc("__gap"), *zcols)
+            for i, row in zip(empty, far.limit(len(empty)).collect()):
+                moved[i] = [float(row[c]) for c in zcols]
+        if moved == centers or base.where(_nearest(zcols, centers) != _nearest(zcols, moved)).isEmpty():
             break
-        centers, previous = new_centers, [(i, r["__n"]) for i, r in enumerate(ordered)]
-    return base.withColumn("customer_segment", _nearest(zcols, centers)).select(*rfm.columns, "customer_segment")
+        centers = moved
+    order = sorted(found, key=lambda i: (found[i]["__order"], i))
+    points.unpersist()
+    label = _nearest(zcols, [centers[i] for i in order])
+    return base.withColumn("customer_segment", label).select(*rfm.columns, "customer_segment")
 
 
 def cluster_profile(segmented: DataFrame, columns: Sequence[str] = RFM_COLUMNS) -> DataFrame:

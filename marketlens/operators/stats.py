@@ -85,7 +85,9 @@ def pearson_test(df: DataFrame, x: str, y: str) -> DataFrame:
     row = df.where(xx.isNotNull() & yy.isNotNull()).agg(
         F.count(F.lit(1)).alias("n"), pearson_r(xx, yy).alias("r")
     )
-    t = F.col("r") * F.sqrt((F.col("n") - 2) / (1 - F.col("r") * F.col("r")))
+    # Spark evaluates a UDF's arguments for every row, so they must be safe on their own.
+    inside = (F.abs(F.col("r")) < 1) & (F.col("n") >= 3)
+    t = F.when(inside, F.col("r") * F.sqrt(F.try_divide(F.col("n") - 2, 1 - F.col("r") * F.col("r"))))
     p = (
         F.when(F.col("r").isNull() | (F.col("n") < 3), F.lit(None).cast("double"))
         .when(F.abs(F.col("r")) >= 1.0, F.lit(0.0))
@@ -96,13 +98,16 @@ def pearson_test(df: DataFrame, x: str, y: str) -> DataFrame:
     ).withColumn("significant", F.when(F.col("p_value").isNotNull(), F.col("p_value") < 0.05))
 
 
-def welch_ttest(df: DataFrame, value: str, group: Column, first: str, second: str) -> DataFrame:
+def welch_ttest(
+    df: DataFrame, value: str, group: Column, first: str, second: str, alternative: str = "two-sided"
+) -> DataFrame:
     """Welch's unequal-variance t-test of ``first`` minus ``second`` group means.
 
     ``group`` labels each row; one pass computes count, mean and sample
     variance per group with conditional aggregates. Output: ``n_<g>``,
     ``mean_<g>`` for both groups, ``t_statistic``, ``df``, ``p_value``
-    (two-sided) and ``significant`` (p < 0.05). The statistic is NULL when a
+    and ``significant`` (p < 0.05). ``alternative`` is ``two-sided``, or ``less`` or
+    ``greater`` for a first mean below or above the second. The statistic is NULL when a
     group has fewer than two rows or both variances are zero.
     """
     v = F.col(value).cast("double")
@@ -131,10 +136,11 @@ def welch_ttest(df: DataFrame, value: str, group: Column, first: str, second: st
         t.alias("t_statistic"),
         dof.alias("df"),
     )
-    out = out.withColumn(
-        "p_value",
-        F.when(F.col("t_statistic").isNotNull(), t_two_sided_p_col(F.col("t_statistic"), F.col("df"))),
-    )
+    p = t_two_sided_p_col(F.col("t_statistic"), F.col("df"))
+    if alternative != "two-sided":
+        expected = F.col("t_statistic") < 0 if alternative == "less" else F.col("t_statistic") > 0
+        p = F.when(expected, p / 2).otherwise(1 - p / 2)
+    out = out.withColumn("p_value", F.when(F.col("t_statistic").isNotNull(), p))
     return out.withColumn("significant", F.when(F.col("p_value").isNotNull(), F.col("p_value") < 0.05))
 
 

@@ -50,7 +50,7 @@ from marketlens.operators.features import (
     add_order_value,
 )
 from marketlens.operators.joins import attach_geolocation, translate_category
-from marketlens.session import dataset_token, materialize, work_dir
+from marketlens.session import dataset_token, dataset_version, materialize, work_dir
 from marketlens.sources.raw import read_raw_tables
 from marketlens.sources.schemas import FACT_COLUMNS, FACT_SCHEMA, ORDER_TIMESTAMP_COLUMNS
 from marketlens.sources.sinks import path_exists, publish_table
@@ -223,8 +223,14 @@ def build_fact(tables: dict[str, DataFrame]) -> DataFrame:
     return build_fact_stages(tables).fact
 
 
-# Fact tables written in this process, by (application, input folder).
-_FACT_PATHS: dict[tuple[str, str], str] = {}
+# Fact tables and stages built in this process, by application, input folder and its version.
+_FACT_PATHS: dict[tuple[str, str, str], str] = {}
+_STAGES: dict[tuple[str, str, str], FactStages] = {}
+
+
+def build_key(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
+    """Names a build; another one is due when the raw tables change."""
+    return spark.sparkContext.applicationId, data_dir, dataset_version(spark, data_dir)
 
 
 def default_fact_path(spark: SparkSession, data_dir: str) -> str:
@@ -233,33 +239,30 @@ def default_fact_path(spark: SparkSession, data_dir: str) -> str:
 
 def write_fact(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
     """Build the fact table from the raw tables in ``data_dir`` and publish it."""
-    tables = read_raw_tables(spark, data_dir)
-    stages = build_fact_stages(tables)
+    key = build_key(spark, data_dir)
+    stages = _STAGES[key] = build_fact_stages(read_raw_tables(spark, data_dir))
     target = path or default_fact_path(spark, data_dir)
     publish_table(stages.fact, target)
-    _FACT_PATHS[(spark.sparkContext.applicationId, data_dir)] = target
+    _FACT_PATHS[key] = target
     return target
 
 
 def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table for ``data_dir``, built and written once per application."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """The fact table for ``data_dir``, built once per application and version of the raw tables."""
+    key = build_key(spark, data_dir)
     path = _FACT_PATHS.get(key)
     if path is None or not path_exists(spark, path):
         path = write_fact(spark, data_dir)
     return spark.read.schema(FACT_SCHEMA).parquet(path)
 
 
-_STAGES: dict[tuple[str, str], FactStages] = {}
-
-
 def fact_stages(spark: SparkSession, data_dir: str) -> FactStages:
-    """The fact table's stages for ``data_dir``, built once per application.
+    """The fact table's stages for ``data_dir``, built once per application and version of the raw tables.
 
     The stages read intermediate tables written to the work folder, so later
     reports reuse them instead of joining the raw tables again.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = build_key(spark, data_dir)
     if key not in _STAGES:
         _STAGES[key] = build_fact_stages(read_raw_tables(spark, data_dir))
     return _STAGES[key]

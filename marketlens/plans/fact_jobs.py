@@ -15,7 +15,7 @@ from marketlens.operators.analysis import order_mart
 from marketlens.operators.marts import dashboard_customer_mart
 from marketlens.operators.profiling import missing_report
 from marketlens.operators.quantiles import approx_percentiles_row, exact_percentiles_row
-from marketlens.plans.fact import _FACT_PATHS, build_fact_stages, fact_stages, load_fact, write_fact
+from marketlens.plans.fact import _FACT_PATHS, build_fact_stages, build_key, fact_stages, load_fact, write_fact
 from marketlens.plans.fact_sql import (
     FACT_BEFORE_CLAMP_SQL,
     FACT_JOINED_SQL,
@@ -253,7 +253,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     fact_path = f"{base}/fact_table"
     tables = read_raw_tables(spark, data_dir)
     publish_table(build_fact_stages(tables).fact, fact_path)
-    _FACT_PATHS[(spark.sparkContext.applicationId, data_dir)] = fact_path
+    _FACT_PATHS[build_key(spark, data_dir)] = fact_path
     fact = spark.read.schema(FACT_SCHEMA).parquet(fact_path)
     outputs = {
         "fact_validation": (validation_report(fact), f"{base}/fact_validation"),

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,25 +16,24 @@ _LOCAL_WORK_DIRS: dict[str, str] = {}
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and materialised intermediate tables.
 
-    Uses the session's checkpoint directory (``spark.checkpoint.dir``), which
+    Uses the session's checkpoint directory (``spark.checkpoint.dir``) itself, so
+    that a later application finds earlier outputs and stream progress. It
     on a cluster must be a shared file system. Only a local-mode session
     without one gets a private folder of its own; a cluster session without a
     checkpoint directory is a configuration error.
     """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return (sc.getCheckpointDir() or configured).rstrip("/")
+        # Spark adds a folder of its own for each application.
+        return re.sub(r"/[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}/*$", "", current.rstrip("/"))
     if sc.master.startswith("local"):
-        app = sc.applicationId
-        if app not in _LOCAL_WORK_DIRS:
-            _LOCAL_WORK_DIRS[app] = tempfile.mkdtemp(prefix="marketlens-work-")
-        sc.setCheckpointDir(_LOCAL_WORK_DIRS[app])
-        return (sc.getCheckpointDir() or _LOCAL_WORK_DIRS[app]).rstrip("/")
+        if sc.applicationId not in _LOCAL_WORK_DIRS:
+            _LOCAL_WORK_DIRS[sc.applicationId] = tempfile.mkdtemp(prefix="marketlens-work-")
+        return _LOCAL_WORK_DIRS[sc.applicationId]
     raise RuntimeError("marketlens needs spark.checkpoint.dir set to a shared folder on a cluster")
 
 
@@ -42,6 +42,14 @@ def dataset_token(data_dir: str) -> str:
     return hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
 
 
+def dataset_version(spark: SparkSession, data_dir: str) -> str:
+    """Changes when a table of the folder is replaced, added or removed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = sorted((str(s.getPath()), s.getLen(), s.getModificationTime()) for s in files.listStatus(path))
+    return hashlib.sha1(repr(entries).encode("utf-8")).hexdigest()[:16]
+
+
 def build_session(app_name: str = "marketlens", master: str | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
@@ -57,6 +65,10 @@ def build_session(app_name: str = "marketlens", master: str | None = None) -> Sp
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .getOrCreate()
     )
 

@@ -98,6 +98,7 @@ def publish_table(df: DataFrame, path: str, fmt: str = "parquet", **options: str
     retired = f"{path.rstrip('/')}._retired-{token}"
     opts = dict(CSV_OPTIONS) if fmt == "csv" else {}
     opts.update(options)
+    restore_table(spark, path)
     df.write.format(fmt).options(**opts).mode("errorifexists").save(staging)
     fs, Path = _hadoop_fs(spark, path)
     target = Path(path)
@@ -114,6 +115,15 @@ def publish_table(df: DataFrame, path: str, fmt: str = "parquet", **options: str
         fs.delete(Path(retired), True)
 
 
+def restore_table(spark: SparkSession, path: str) -> None:
+    """Put back the complete copy that a publish had moved aside when it was stopped between its two renames."""
+    fs, Path = _hadoop_fs(spark, path)
+    if not fs.exists(Path(path)):
+        aside = fs.globStatus(Path(f"{path.rstrip('/')}._retired-*")) or []
+        if len(aside):
+            fs.rename(max(aside, key=lambda s: s.getModificationTime()).getPath(), Path(path))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, Path = _hadoop_fs(spark, path)
     return bool(fs.exists(Path(path)))

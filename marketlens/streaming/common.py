@@ -12,9 +12,9 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batc
     """A file stream of a raw table: Parquet files named ``<table>*.parquet``.
 
     ``files_per_batch`` caps each micro-batch, so files are consumed in
-    arrival order a few at a time.
+    arrival order a few at a time. Files of any age are read, also after a restart.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")

@@ -21,36 +21,23 @@ from marketlens.sources.schemas import ORDER_TIMESTAMP_COLUMNS, TYPED_ORDERS_SCH
 from marketlens.streaming.common import read_stream, run_available
 
 
-def typed_order_stream(raw: DataFrame, dedup_within: str | None = None) -> tuple[DataFrame, DataFrame]:
+def typed_order_stream(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(deduplicated typed orders, quarantined rows) of a raw order stream.
 
-    By default repeats are dropped across the whole stream (state keeps one
-    key per order). ``dedup_within`` (e.g. ``"60 days"``) bounds that state
-    instead: a repeat is recognised only while it arrives within that span
-    of the latest purchase time seen, and rows later than the span are
-    dropped, so it is exact only when the source promises such a horizon.
+    Repeats are dropped across the whole stream; the state keeps one key per order.
     """
     tagged = raw.withColumn("reason", quarantine_reason())
     quarantined = tagged.where(F.col("reason").isNotNull())
     typed = tagged.where(F.col("reason").isNull()).select(
         "order_id", "customer_id", "order_status", *[parse_timestamp(c).alias(c) for c in ORDER_TIMESTAMP_COLUMNS]
     )
-    if dedup_within:
-        bounded = typed.withColumn("__event_time", F.col("order_purchase_timestamp").cast("timestamp"))
-        deduped = (
-            bounded.withWatermark("__event_time", dedup_within)
-            .dropDuplicatesWithinWatermark(["order_id"])
-            .drop("__event_time")
-        )
-        return deduped, quarantined
     return typed.dropDuplicates(["order_id"]), quarantined
 
 
-def start_orders_ingest(spark: SparkSession, source_dir: str, output_dir: str, files_per_batch: int | None = None,
-                        dedup_within: str | None = None):
+def start_orders_ingest(spark: SparkSession, source_dir: str, output_dir: str, files_per_batch: int | None = None):
     """Start the two streaming queries (orders, quarantine); returns them."""
     raw = read_stream(spark, source_dir, "shop_orders", files_per_batch)
-    typed, quarantined = typed_order_stream(raw, dedup_within)
+    typed, quarantined = typed_order_stream(raw)
     out = output_dir.rstrip("/")
     q1 = (
         typed.writeStream.format("parquet").option("path", f"{out}/orders")
@@ -65,10 +52,9 @@ def start_orders_ingest(spark: SparkSession, source_dir: str, output_dir: str, f
     return q1, q2
 
 
-def orders_stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                         dedup_within: str | None = None) -> DataFrame:
+def orders_stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest every order currently in ``data_dir`` and return the typed table."""
     out = output_dir or f"{work_dir(spark)}/marketlens/orders-stream-{dataset_token(data_dir)}"
-    for q in start_orders_ingest(spark, data_dir, out, dedup_within=dedup_within):
+    for q in start_orders_ingest(spark, data_dir, out):
         run_available(q)
     return spark.read.schema(TYPED_ORDERS_SCHEMA).parquet(f"{out}/orders")

@@ -17,8 +17,7 @@ def test_matches_exact_percentile(spark, n, distinct):
     rnd = random.Random(n)
     rows = [(rnd.choice("ab"), float(rnd.randrange(distinct)) * 0.37 if rnd.random() > 0.05 else None) for _ in range(n)]
     df = spark.createDataFrame(rows, "g string, x double")
-    # a small accuracy forces narrow brackets to be exercised on this data size
-    got = {r["g"]: r["quantiles"] for r in exact_quantiles(df, "x", QS, by=["g"], accuracy=100).collect()}
+    got = {r["g"]: r["quantiles"] for r in exact_quantiles(df, "x", QS, by=["g"]).collect()}
     want = {r["g"]: r["p"] for r in df.groupBy("g").agg(F.percentile("x", F.array(*[F.lit(q) for q in QS])).alias("p")).collect()}
     for g, p in want.items():
         if p is None:
@@ -27,6 +26,13 @@ def test_matches_exact_percentile(spark, n, distinct):
             assert got[g] == pytest.approx(p, rel=1e-12, abs=1e-12)
 
 
+def test_heavy_ties_and_a_long_tail(spark):
+    df = spark.range(20000).selectExpr("CASE WHEN id % 10 < 8 THEN 1.0 ELSE pow(1.01, id % 3000) END AS x")
+    got = exact_quantiles(df, "x", QS).first()
+    want = df.agg(F.percentile("x", F.array(*[F.lit(q) for q in QS]))).first()[0]
+    assert got["n"] == 20000 and got["quantiles"] == pytest.approx(want, rel=1e-12)
+
+
 def test_empty_input_gives_null(spark):
     df = spark.createDataFrame([(None,)], "x double")
     r = exact_percentiles_row(df, {"m": ("x", 0.5)}).first()
@@ -37,11 +43,10 @@ def test_empty_input_gives_null(spark):
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     values=st.lists(st.one_of(st.none(), st.integers(-50, 50).map(lambda v: v / 4.0)), min_size=0, max_size=300),
-    accuracy=st.sampled_from([10, 100, 10000]),
 )
-def test_property_matches_exact_percentile(spark, values, accuracy):
+def test_property_matches_exact_percentile(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = exact_quantiles(df, "x", QS, accuracy=accuracy).first()["quantiles"]
+    got = exact_quantiles(df, "x", QS).first()["quantiles"]
     want = df.agg(F.percentile("x", F.array(*[F.lit(q) for q in QS]))).first()[0]
     if want is None:
         assert all(v is None for v in got)

@@ -65,3 +65,21 @@ def test_standardize_population(spark):
     rows = standardize(df, ["a", "c"]).orderBy("a").collect()
     assert [r["a_z"] for r in rows] == pytest.approx([-1.2247449, 0.0, 1.2247449])
     assert [r["c_z"] for r in rows] == [0.0, 0.0, 0.0]
+
+
+def test_pearson_test_of_a_line_of_two_points_and_of_a_constant(spark):
+    cases = {((1, 2), (2, 4), (3, 6)): (3, 0.0), ((1, 2), (2, 5)): (2, None), ((1, 1), (2, 1), (3, 1)): (3, None)}
+    for points, expected in cases.items():
+        row = pearson_test(spark.createDataFrame(list(points), "x int, y int"), "x", "y").first()
+        assert (row["n"], row["p_value"]) == expected
+
+
+def test_welch_test_in_one_direction(spark):
+    df = spark.createDataFrame([("a", v) for v in (1.0, 2.0, 3.0)] + [("b", v) for v in (2.0, 4.0, 6.0)], "g string, v double")
+    two, less, greater = (welch_ttest(df, "v", F.col("g"), "a", "b", x).first()["p_value"] for x in ("two-sided", "less", "greater"))
+    assert less == pytest.approx(two / 2) and greater == pytest.approx(1 - two / 2)
+
+
+@pytest.mark.parametrize("t,df,p", [(0.0, 5, 1.0), (1.0, 1, 0.5), (1.0, 2, 0.4226497308103742), (3.0, 1e6, 0.0026998), (12.0, 4, 0.000276)])
+def test_known_tail_probabilities(t, df, p):
+    assert t_two_sided_p(t, df) == pytest.approx(p, rel=2e-3)

@@ -64,12 +64,3 @@ def test_review_scores_stream_counts_each_review_once(spark):
     _write(spark, src, "order_reviews", "order_reviews_2", [review("r1", "o1", 5), review("r3", "o3", 5)])
     got = {(str(r["day"]), r["review_score"]): r["reviews"] for r in review_scores_stream(spark, src, out).collect()}
     assert got == {("2020-01-10", 5): 2}
-
-
-def test_bounded_dedup_matches_exact_within_its_horizon(spark):
-    src = tempfile.mkdtemp(prefix="ml-stream-src-")
-    out = tempfile.mkdtemp(prefix="ml-stream-out-")
-    for i, rows in enumerate(BATCHES):
-        _write(spark, src, "shop_orders", f"shop_orders_{i}", rows)
-    got = orders_stream_ingest(spark, src, out, dedup_within="3650 days")
-    assert sorted(r["order_id"] for r in got.collect()) == ["o1", "o2", "o3", "o4"]
