@@ -170,14 +170,11 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
         F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"),
     )
     found = materialize(found, "warc-payloads")
-    full = found.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(
-        F.max_by("payload_bytes", "payload_bytes").alias("bytes"), F.max_by("payload_digest", "payload_bytes").alias("digest")
-    )
-    own = found["record_type"] == "response"
-    return found.join(full, "refers_to", "left").select(
-        "page_id",
-        F.when(own, F.col("payload_bytes")).otherwise(F.col("bytes")).alias("payload_bytes"),
-        F.when(own, F.col("payload_digest")).otherwise(F.col("digest")).alias("payload_digest"),
-        "record_type",
-        "refers_to",
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    responses = found.where("record_type = 'response'").select(columns)
+    # Only revisits look for another record's payload, so that responses don't meet on a null key.
+    full = responses.groupBy(F.col("page_id").alias("refers_to")).agg(
+        F.max_by("payload_digest", "payload_bytes").alias("payload_digest"), F.max("payload_bytes").alias("payload_bytes")
     )
+    revisits = found.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to")
+    return responses.unionByName(revisits.join(full, "refers_to", "left").select(columns))
