@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
+from marketlens.functions.keys import pad_zip
 from marketlens.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (IntegerType, LongType, DoubleType)
@@ -235,3 +236,46 @@ def missing_report(df: DataFrame, stage: str) -> DataFrame:
         F.col("missing_count").cast("bigint"),
         round_half_even(100.0 * F.col("missing_count") / F.col("__rows"), 2).alias("missing_pct"),
     )
+
+
+def relationship_report(tables: Mapping[str, DataFrame], relations: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """Rows and keys without a counterpart, per (child table, child column, parent table, parent column).
+
+    Both sides are reduced to one row per key before they meet, so a key that
+    most rows share costs no more than any other. Zip prefixes are padded first.
+    """
+    parts = []
+    for child, column, parent, parent_column in relations:
+        def key(name: str) -> Column:
+            return (pad_zip(name) if name.endswith("zip_code_prefix") else F.col(name)).alias("key")
+
+        refers = tables[child].select(key(column)).dropna().groupBy("key").agg(F.count(F.lit(1)).alias("child_rows"))
+        known = tables[parent].select(key(parent_column)).dropna().distinct().withColumn("known", F.lit(True))
+        orphan = F.col("known").isNull()
+        parts.append(
+            refers.join(known, "key", "full").agg(
+                F.coalesce(F.sum("child_rows"), F.lit(0)).alias("child_rows"),
+                F.coalesce(F.sum(F.when(orphan, F.col("child_rows"))), F.lit(0)).alias("orphan_rows"),
+                F.count_if(orphan).alias("orphan_keys"),
+                F.count_if(F.col("child_rows").isNull()).alias("unused_parent_keys"),
+            ).select(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
+                     F.lit(parent).alias("parent_table"), "*")
+        )
+    return _union(parts)
+
+
+def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, NULLs and distinct values of every column of every table."""
+    parts = []
+    for name, df in tables.items():
+        columns = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns]
+        values = df.select(F.inline(F.array(*columns))).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+        found = values.groupBy("column_name").agg(
+            F.sum("rows").alias("row_count"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+        )
+        names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+        counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("row_count", "nulls", "distinct_values")]
+        parts.append(names.join(found, "column_name", "left").select(F.lit(name).alias("table_name"), "column_name", *counts))
+    return _union(parts)

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from marketlens.functions.distributions import t_critical_value_col, t_two_sided_p_col
 
@@ -99,7 +102,8 @@ def pearson_test(df: DataFrame, x: str, y: str) -> DataFrame:
 
 
 def welch_ttest(
-    df: DataFrame, value: str, group: Column, first: str, second: str, alternative: str = "two-sided"
+    df: DataFrame, value: str, group: Column, first: str, second: str, alternative: str = "two-sided",
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Welch's unequal-variance t-test of ``first`` minus ``second`` group means.
 
@@ -108,11 +112,12 @@ def welch_ttest(
     ``mean_<g>`` for both groups, ``t_statistic``, ``df``, ``p_value``
     and ``significant`` (p < 0.05). ``alternative`` is ``two-sided``, or ``less`` or
     ``greater`` for a first mean below or above the second. The statistic is NULL when a
-    group has fewer than two rows or both variances are zero.
+    group has fewer than two rows or both variances are zero. ``by`` names columns to
+    test within; they come first in the output.
     """
     v = F.col(value).cast("double")
     g = group
-    mom = df.agg(
+    mom = df.groupBy(*by).agg(
         F.count_if(g == first).alias("n1"),
         F.avg(F.when(g == first, v)).alias("m1"),
         F.var_samp(F.when(g == first, v)).alias("v1"),
@@ -129,6 +134,7 @@ def welch_ttest(
         (s1 + s2) * (s1 + s2) / (s1 * s1 / (F.col("n1") - 1) + s2 * s2 / (F.col("n2") - 1)),
     )
     out = mom.select(
+        *by,
         F.col("n1").cast("bigint").alias(f"n_{first}"),
         F.col("m1").alias(f"mean_{first}"),
         F.col("n2").cast("bigint").alias(f"n_{second}"),
@@ -144,6 +150,62 @@ def welch_ttest(
     return out.withColumn("significant", F.when(F.col("p_value").isNotNull(), F.col("p_value") < 0.05))
 
 
+@F.pandas_udf(ArrayType(DoubleType()))
+def _solve(matrix: pd.Series, right: pd.Series) -> pd.Series:
+    """Solutions of small symmetric systems; NULL where none is unique."""
+
+    def one(a, b):
+        a = np.array(list(a), dtype=float).reshape(len(b), len(b))
+        scale = np.sqrt(np.diag(a))
+        if not np.all(np.isfinite(a)) or not np.all(scale > 0):
+            return None
+        # Scaled to correlations, so that units do not hide or feign a dependence.
+        a = a / np.outer(scale, scale)
+        if np.linalg.eigvalsh(a)[0] < 1e-10:
+            return None
+        return np.linalg.solve(a, np.array(b, dtype=float) / scale) / scale
+
+    return pd.Series([one(a, b) for a, b in zip(matrix, right)])
+
+
+def regression_within(df: DataFrame, target: str, drivers: Sequence[str], group: str) -> DataFrame:
+    """Least squares of ``target`` on all drivers with a constant of its own for each group.
+
+    The constants drop out when every value is taken as its distance from the
+    group's mean, so one aggregate of co-moments per group is enough; their
+    sums form a small system that is solved on one row. Output per driver:
+    ``n``, Pearson ``r`` with the target, ``slope``, ``std_slope``.
+    """
+    names = [*drivers, target]
+    rows = df.select(F.col(group).alias("__group"), *[F.col(c).cast("double").alias(c) for c in names]).dropna()
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    within = (
+        rows.groupBy("__group")
+        .agg(*[F.regr_sxy(F.col(b), F.col(a)).alias(f"{a}|{b}") for a, b in pairs])
+        .agg(*[F.sum(F.col(f"`{a}|{b}`")).alias(f"{a}|{b}") for a, b in pairs])
+    )
+
+    def moment(a: str, b: str) -> Column:
+        return F.col(f"`{a}|{b}`" if (a, b) in pairs else f"`{b}|{a}`")
+
+    matrix = F.array(*[F.coalesce(moment(a, b), F.lit(0.0)) for a in drivers for b in drivers])
+    right = F.array(*[F.coalesce(moment(a, target), F.lit(0.0)) for a in drivers])
+    overall = rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.stddev_pop(target).alias("__sd"),
+        *[F.struct(pearson_r(F.col(c), F.col(target)).alias("r"), F.stddev_pop(c).alias("sd")).alias(c) for c in drivers],
+    )
+    solved = within.select(_solve(matrix, right).alias("__slopes")).crossJoin(overall)
+    entries = [
+        F.struct(F.lit(c).alias("driver"), F.col(f"{c}.r").alias("r"), F.col("__slopes")[i].alias("slope"),
+                 F.col(f"{c}.sd").alias("sd"))
+        for i, c in enumerate(drivers)
+    ]
+    return solved.select("n", "__sd", F.inline(F.array(*entries))).select(
+        "driver", "n", "r", "slope", F.try_divide(F.col("slope") * F.col("sd"), F.col("__sd")).alias("std_slope")
+    )
+
+
 def linear_trend(df: DataFrame, x: str, y: str, confidence: float = 0.95) -> DataFrame:
     """Least-squares line of ``y`` on ``x`` with a confidence interval for the slope."""
     xx, yy = F.col(x).cast("double"), F.col(y).cast("double")

@@ -62,13 +62,13 @@ def etl_stages(tables: dict[str, DataFrame], churn_days: float = 90) -> EtlStage
     return EtlStages(tables, deduped, orders, kept, joined, joined_deduped, priced, etl_customer_mart(rows, churn_days))
 
 
-def _write_and_read_csv(df: DataFrame, path: str) -> DataFrame:
+def write_and_read_csv(df: DataFrame, path: str) -> DataFrame:
     schema = df.schema
     write_table(df, path, fmt="csv")
     return read_csv_table(df.sparkSession, path, schema)
 
 
-def _default_output(spark: SparkSession, data_dir: str, name: str) -> str:
+def default_output(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{work_dir(spark)}/marketlens/{name}-{dataset_token(data_dir)}"
 
 
@@ -89,8 +89,8 @@ def customer_mart_etl(
     for df in cached:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        target = output_path or _default_output(spark, data_dir, "customer_mart_etl")
-        mart = _write_and_read_csv(stages.mart, target)
+        target = output_path or default_output(spark, data_dir, "customer_mart_etl")
+        mart = write_and_read_csv(stages.mart, target)
         write_table(stage_audit(stages), audit_path or f"{target.rstrip('/')}-stage-audit", fmt="csv")
     finally:
         for df in cached:
@@ -101,13 +101,13 @@ def customer_mart_etl(
 def customer_dashboard_mart(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Dashboard customer mart from the fact table (CSV)."""
     mart = dashboard_customer_mart(load_fact(spark, data_dir))
-    return _write_and_read_csv(mart, output_path or _default_output(spark, data_dir, "customer_dashboard_mart"))
+    return write_and_read_csv(mart, output_path or default_output(spark, data_dir, "customer_dashboard_mart"))
 
 
 def order_mart_export(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Dashboard order extract from the fact table (CSV), exact repeats removed."""
     mart = order_mart(load_fact(spark, data_dir))
-    return _write_and_read_csv(mart, output_path or _default_output(spark, data_dir, "order_mart"))
+    return write_and_read_csv(mart, output_path or default_output(spark, data_dir, "order_mart"))
 
 
 def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:

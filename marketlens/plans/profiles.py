@@ -8,14 +8,15 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from marketlens.functions.timestamps import parse_timestamp
 from marketlens.operators import profiling as P
-from marketlens.plans.fact_sql import parsed_ts
-from marketlens.sources.raw import RAW_TABLES, read_raw_table, read_raw_tables
+from marketlens.plans.fact_sql import padded_zip, parsed_ts
+from marketlens.sources.raw import RAW_TABLES, read_raw_table, read_raw_tables, read_stored_table
 from marketlens.sources.schemas import RAW_KEYS, RAW_SCHEMAS
+from marketlens.sources.sinks import publish_table
 
 
 def raw_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of every raw table with position and stored type."""
-    return P.schema_profile(read_raw_tables(spark, data_dir))
+    return P.schema_profile({t: read_stored_table(spark, data_dir, t) for t in RAW_TABLES})
 
 
 def raw_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,36 @@ def raw_text_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.text_describe(read_raw_tables(spark, data_dir))
 
 
+# Child table and column, parent table and column.
+RELATIONS = (
+    ("shop_orders", "customer_id", "shop_customers", "customer_id"),
+    ("order_items", "order_id", "shop_orders", "order_id"),
+    ("order_payments", "order_id", "shop_orders", "order_id"),
+    ("order_reviews", "order_id", "shop_orders", "order_id"),
+    ("order_items", "product_id", "products", "product_id"),
+    ("order_items", "seller_id", "sellers", "seller_id"),
+    ("products", "product_category_name", "category_translation", "product_category_name"),
+    ("shop_customers", "customer_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
+    ("sellers", "seller_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
+)
+
+
+def raw_relationship_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the raw tables that a join would leave without a match, and keys that nothing refers to."""
+    return P.relationship_report(read_raw_tables(spark, data_dir), RELATIONS)
+
+
+def load_csv_exports(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
+    """Load header CSV exports into typed Parquet tables that every job reads, and count their values.
+
+    All files and columns are checked before anything is written; each table
+    replaces its earlier copy.
+    """
+    for table, rows in read_raw_tables(spark, csv_dir, fmt="csv").items():
+        publish_table(rows, f"{output_dir.rstrip('/')}/{table}.parquet")
+    return P.value_counts(read_raw_tables(spark, output_dir))
+
+
 def order_head_tail_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The n earliest and n latest orders by parsed purchase time (then order id)."""
     orders = read_raw_table(spark, data_dir, "shop_orders")
@@ -67,6 +98,21 @@ RAW_SCHEMA_PROFILE_SQL = _union_all(
     ]
 )
 
+
+def _relation_sql(child: str, column: str, parent: str, parent_column: str) -> str:
+    a, b = (padded_zip(c) if c.endswith("zip_code_prefix") else c for c in (column, parent_column))
+    return f"""SELECT '{child}' AS child_table, '{column}' AS child_column, '{parent}' AS parent_table,
+  (SELECT count({column}) FROM {child}) AS child_rows,
+  (SELECT count(*) FROM {child} WHERE {column} IS NOT NULL
+     AND {a} NOT IN (SELECT {b} FROM {parent} WHERE {parent_column} IS NOT NULL)) AS orphan_rows,
+  (SELECT count(DISTINCT {a}) FROM {child}
+     WHERE {a} NOT IN (SELECT {b} FROM {parent} WHERE {parent_column} IS NOT NULL)) AS orphan_keys,
+  (SELECT count(DISTINCT {b}) FROM {parent}
+     WHERE {b} NOT IN (SELECT {a} FROM {child} WHERE {column} IS NOT NULL)) AS unused_parent_keys"""
+
+
+RAW_RELATIONSHIP_REPORT_SQL = _union_all([_relation_sql(*r) for r in RELATIONS])
+
 RAW_NULL_COUNTS_SQL = _union_all(
     [
         f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, count(*) FILTER (WHERE {f.name} IS NULL) AS null_count, "

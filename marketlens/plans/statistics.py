@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.timestamps import days_between
 from marketlens.operators import analysis as A
 from marketlens.operators import segmentation as SEG
 from marketlens.operators import stats as ST
@@ -17,6 +18,8 @@ CORRELATION_VARIABLES = (
     "payment_installments_total",
 )
 
+REVIEW_DRIVERS = ("seller_response", "transit", "delay", "price", "freight_value")
+
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations among seven fact columns, pairwise deletion."""
@@ -96,6 +99,28 @@ def delivery_review_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.welch_ttest(fact, "review_score", A.timeliness_group(), "on_time", "late")
 
 
+def late_review_ttest_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-sided Welch's t-test that late deliveries score lower, overall and within each customer state."""
+    rows = load_fact(spark, data_dir).where("review_score IS NOT NULL AND delay IS NOT NULL")
+    groups = F.when(F.col("delay") > 0, "late").otherwise("on_time")
+
+    def test(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+        return ST.welch_ttest(df, "review_score", groups, "on_time", "late", "greater", by)
+
+    overall = test(rows).select(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("customer_state"), "*")
+    states = test(rows.where("customer_state IS NOT NULL"), ("customer_state",))
+    return overall.unionByName(states.withColumn("scope", F.lit("state")))
+
+
+def review_driver_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What drives review scores: seller response, transit, delay, price and freight in one fit that allows for states."""
+    rows = load_fact(spark, data_dir).withColumns({
+        "seller_response": days_between("order_delivered_carrier_date", "order_approved_at"),
+        "transit": days_between("order_delivered_customer_date", "order_delivered_carrier_date"),
+    })
+    return ST.regression_within(rows, "review_score", REVIEW_DRIVERS, "customer_state")
+
+
 def delivery_review_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of delivery time and review score with a two-sided p-value."""
     return ST.pearson_test(load_fact(spark, data_dir), "delivery_time", "review_score")

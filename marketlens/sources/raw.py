@@ -1,9 +1,9 @@
 """Readers for the raw marketplace exports.
 
 Each raw table is one dataset named after the table (``<name>.parquet`` by
-default, or a header CSV). Reads always apply the fixed schema from
+default, or a header CSV). Columns are matched by name and get the types of
 :mod:`marketlens.sources.schemas`, so a drifting export fails loudly at the
-column that changed instead of being re-inferred.
+column that changed.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.sources.schemas import RAW_SCHEMAS
+from marketlens.sources.sinks import CSV_READ_OPTIONS
 
 RAW_TABLES: tuple[str, ...] = (
     "shop_orders",
@@ -37,63 +39,74 @@ class MissingTableError(FileNotFoundError):
         self.path = path
 
 
-def _path_for(data_dir: str, table: str, fmt: str, file_names: Mapping[str, str] | None) -> str:
-    if file_names and table in file_names:
-        name = file_names[table]
-    else:
-        name = f"{table}.{ 'parquet' if fmt == 'parquet' else fmt }"
-    return f"{data_dir.rstrip('/')}/{name}"
+class MissingColumnError(ValueError):
+    """A raw table lacks a column that its schema names."""
 
+    def __init__(self, table: str, column: str, found: Iterable[str]):
+        super().__init__(f"raw table '{table}' has no column '{column}'; it has {', '.join(found)}")
+        self.table = table
+        self.column = column
 
-def read_raw_table(
+
+def read_stored_table(
     spark: SparkSession,
     data_dir: str,
     table: str,
-    fmt: str = "parquet",
+    fmt: str | None = None,
     file_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read one raw table with its fixed schema.
+    """Read one raw table with the columns and types that its files have.
 
-    ``fmt`` is ``parquet`` or ``csv``; CSV is read with a header, quoted
-    fields that may span lines and doubled-quote escaping, which is how
-    review text with newlines and quotes survives.
+    ``fmt`` is ``parquet`` or ``csv``; without it the table's Parquet dataset is
+    read, or else its CSV file. CSV has a header, quoted fields that may span
+    lines and doubled quotes; all its columns are text. One CSV file is read
+    by one task, since a quoted field may span lines.
     Raises :class:`MissingTableError` naming the table when it is absent.
     """
-    schema = RAW_SCHEMAS[table]
-    path = _path_for(data_dir, table, fmt, file_names)
-    reader = spark.read.schema(schema)
-    try:
-        if fmt == "parquet":
-            return reader.parquet(path)
-        if fmt == "csv":
-            return reader.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    if fmt not in (None, "parquet", "csv"):
         raise ValueError(f"unsupported raw format: {fmt}")
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            raise MissingTableError(table, path) from exc
-        raise
+    name = (file_names or {}).get(table)
+    if name and not fmt:
+        fmt = "csv" if name.endswith(".csv") else "parquet"
+    for kind in (fmt,) if fmt else ("parquet", "csv"):
+        path = f"{data_dir.rstrip('/')}/{name or f'{table}.{kind}'}"
+        try:
+            return spark.read.options(**(CSV_READ_OPTIONS if kind == "csv" else {})).format(kind).load(path)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            missing = exc
+    raise MissingTableError(table, path) from missing
+
+
+def read_raw_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    fmt: str | None = None,
+    file_names: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Read one raw table with its fixed schema, columns matched by name in any order.
+
+    Raises :class:`MissingColumnError` naming a column that is absent or renamed.
+    """
+    stored = read_stored_table(spark, data_dir, table, fmt, file_names)
+    for field in RAW_SCHEMAS[table]:
+        if field.name not in stored.columns:
+            raise MissingColumnError(table, field.name, stored.columns)
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[table]])
 
 
 def read_raw_tables(
     spark: SparkSession,
     data_dir: str,
     tables: Iterable[str] = RAW_TABLES,
-    fmt: str = "parquet",
+    fmt: str | None = None,
     file_names: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
     """Read the raw tables of a folder into a name -> DataFrame catalog.
 
-    All tables are resolved before anything runs, so a missing table stops
-    the job immediately with its name.
+    All tables are resolved before anything runs, so a missing table or
+    column stops the job immediately with its name.
     """
     return {t: read_raw_table(spark, data_dir, t, fmt, file_names) for t in tables}
-
-
-def read_fact(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Reload a written fact table (Parquet, or the header CSV export) with its schema."""
-    from marketlens.sources.schemas import FACT_SCHEMA
-    from marketlens.sources.sinks import read_csv_table
-
-    if fmt == "csv":
-        return read_csv_table(spark, path, FACT_SCHEMA)
-    return spark.read.schema(FACT_SCHEMA).parquet(path)

@@ -85,3 +85,36 @@ def test_csv_with_bom_crlf_and_quoted_newlines(spark):
         fh.write(text)
     rows = read_raw_table(spark, folder, "category_translation", fmt="csv").collect()
     assert [tuple(r) for r in rows] == [("cama", 'bed "king"'), ("mesa\nposta", "NA")]
+
+
+def test_columns_are_matched_by_name(spark):
+    from marketlens.sources.raw import MissingColumnError, read_raw_table
+
+    folder = tempfile.mkdtemp(prefix="ml-columns-")
+    lookup = spark.createDataFrame([("bed", "cama")], "product_category_name_english string, product_category_name string")
+    for fmt in ("parquet", "csv"):
+        lookup.write.format(fmt).option("header", True).save(f"{folder}/{fmt}/category_translation.{fmt}")
+        assert tuple(read_raw_table(spark, f"{folder}/{fmt}", "category_translation").first()) == ("cama", "bed")
+        renamed = lookup.withColumnRenamed("product_category_name", "category")
+        renamed.write.format(fmt).option("header", True).save(f"{folder}/renamed-{fmt}/category_translation.{fmt}")
+        with pytest.raises(MissingColumnError, match="product_category_name"):
+            read_raw_table(spark, f"{folder}/renamed-{fmt}", "category_translation")
+
+
+def test_loaded_csv_exports_give_the_same_tables_and_mart(spark, data_root):
+    from marketlens.plans.marts import customer_mart_etl
+    from marketlens.plans.profiles import load_csv_exports
+    from marketlens.sources.raw import RAW_TABLES, read_raw_table
+
+    src = f"{data_root}/odd"
+    folder = tempfile.mkdtemp(prefix="ml-exports-")
+    for t in RAW_TABLES:
+        stored = spark.read.parquet(f"{src}/{t}.parquet")
+        write_csv(stored.select(*reversed(stored.columns)), f"{folder}/in/{t}.csv")
+    load_csv_exports(spark, f"{folder}/in", f"{folder}/out")
+    for t in RAW_TABLES:
+        a, b = read_raw_table(spark, src, t), spark.read.parquet(f"{folder}/out/{t}.parquet")
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    marts = [customer_mart_etl(spark, d, f"{folder}/mart-{i}") for i, d in enumerate((src, f"{folder}/in", f"{folder}/out"))]
+    keys = [sorted((r["customer_unique_id"], r["total_orders"]) for r in m.collect()) for m in marts]
+    assert keys[0] == keys[1] == keys[2]
