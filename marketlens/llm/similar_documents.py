@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import components
-from marketlens.llm.similar_sets import compared, shingle_sets, text_key
+from marketlens.llm.similar_sets import compared, text_key, text_sets
 from marketlens.session import materialize
 
 LINKS = "a long, b long"
@@ -112,12 +112,12 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _linked(docs: DataFrame, percent: int) -> DataFrame:
     """doc_id, text_key, n_shingles and component (equal for linked documents) of every row."""
-    all_sets = materialize(shingle_sets(docs, lower=True, percent=percent), "document-sets")
+    all_sets = materialize(text_sets(docs, lower=True, percent=percent), "document-sets")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("size", "ascending"), ("item", "ascending")])
         items = table["item"].to_numpy()
-        group = SignatureTree([np.frombuffer(x.as_py(), np.uint64) for x in table["shingles"]], percent).groups()
+        group = SignatureTree([np.frombuffer(x.as_py(), np.uint64) for x in table["members"]], percent).groups()
         linked = group != np.arange(len(group))
         return pa.table({"a": items[group[linked]], "b": items[linked]})
 
@@ -125,7 +125,7 @@ def _linked(docs: DataFrame, percent: int) -> DataFrame:
     whole = all_sets.where("size(tokens) > 0")
     holders = whole.groupBy("item").agg(F.min("text_key").alias("text_key"))
     distinct = whole.join(holders, ["item", "text_key"]).dropDuplicates(["item"])
-    roots = components(compared(distinct.select("item", "size", "tokens", "shingles"), compare, LINKS))
+    roots = components(compared(distinct.select("item", "size", "tokens", "members"), compare, LINKS))
     named = all_sets.select("doc_id", "text_key", "size", "item").join(roots, F.col("item") == F.col("node"), "left")
     component = F.coalesce("root", "item").alias("component")
     return materialize(named.select("doc_id", "text_key", F.col("size").cast("long").alias("n_shingles"), component), "components")

@@ -1,20 +1,26 @@
-"""Exact search for similar sets of word shingles, up to the comparison itself.
+"""Exact search for similar sets of words or word shingles, up to the comparison itself.
 
 Two sets link if their intersection has at least ``percent`` of their union.
-Then they share at least that part of each, which leaves few sets to compare:
+Then they share at least a certain number of keys, which leaves few sets to compare:
 
-1. Every distinct shingle's frequency is looked up (:mod:`marketlens.llm.lookup`).
-   A set can only have a partner if ``percent`` of its shingles occur elsewhere.
-2. In order of rarity, two linked sets share one of their first
-   ``100 - percent`` percent of shingles. Sets with such a shingle in common,
+1. Every distinct key's frequency is looked up (:mod:`marketlens.llm.lookup`).
+   A set can only have a partner if that many of its keys occur elsewhere.
+2. In order of rarity, two linked sets share one of their first keys, as many as
+   they have beyond that number, and one more. Sets with such a key in common,
    directly or through others, form a cluster.
 3. Clusters are compared by the operators that use this module, each in its own way. Large
    ones are dealt into blocks, and each task gets two blocks.
+
+The keys of a set of shingles are the shingles. Single words are too frequent
+for that, so the keys of a set of words are runs of up to three neighbours in the order of
+the words' hashes. A word that only one of two sets has breaks three runs at
+most, so similar sets still share some (:func:`least_runs`), and no pair is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +29,11 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import lookup
 from marketlens.llm.components import components
-from marketlens.llm.words import Words, mixed, shingles, text_bytes
+from marketlens.llm.words import Words, mixed, shingles, text_bytes, windows
 
 _PROBE = ~np.uint64(0xFFFF)
-SETS = "doc_id long, text_key long, line int, size int, item long, tokens array<long>, shingles binary"
+SETS = "doc_id long, text_key long, line int, size int, item long, tokens array<long>, members binary"
+_LONGEST = 3
 
 
 def text_key() -> Column:
@@ -45,42 +52,98 @@ def lines(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return out, rows, np.arange(len(starts)) - np.searchsorted(rows, rows)
 
 
+@lru_cache(1 << 16)
+def least_runs(size: int, percent: int) -> tuple[int, ...]:
+    """For runs of one word, two and so on: how many a set shares at least with a similar other one.
+
+    Each size of the union has the longest runs of which one is sure to be shared; lengths that no union needs have 0.
+    """
+    union = np.arange(size, 100 * size // percent + 1)
+    common = -(-percent * union // 100)
+    out, left = [0] * _LONGEST, union > common
+    for length in range(_LONGEST, 0, -1):
+        shared = common - (length - 1) * (union - common + 1)
+        if (left & (shared > 0)).any():
+            out[length - 1] = int(shared[left & (shared > 0)].min())
+        left &= shared <= 0
+    return tuple(out)
+
+
+def runs(found: np.ndarray, firsts: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """The runs of sorted sets of words: key, set, place of the first word, length, and how many are shared at least."""
+    sizes = np.diff(firsts)
+    distinct, which = np.unique(sizes, return_inverse=True)
+    needed = np.array([least_runs(n, percent) for n in distinct.tolist()], dtype=np.int64).reshape(-1, _LONGEST)[which]
+    out = []
+    for length in range(1, _LONGEST + 1):
+        least = needed[:, length - 1]
+        bounds = np.concatenate([[0], np.cumsum(np.where(least > 0, sizes, 0))])
+        keys, at = windows(found[np.repeat(least > 0, sizes)], bounds, length)
+        owner = np.searchsorted(bounds, at, side="right") - 1
+        out.append((keys, owner, at - bounds[owner], np.full(len(at), length), least[owner]))
+    return tuple(np.concatenate(x) for x in zip(*out))
+
+
 class Sets:
-    """The distinct shingles of each document or line of a chunk."""
+    """The distinct words of each line of a chunk, or the distinct shingles of each document, and their keys."""
 
-    def __init__(self, table: pa.Table, by_line: bool, lower: bool):
+    def __init__(self, table: pa.Table, by_line: bool, lower: bool, percent: int):
         column = table["text"]
         self.rows, self.line = np.arange(len(table)), np.zeros(len(table), dtype=np.int64)
         if by_line:
             column, self.rows, self.line = lines(column)
-        found, owner = shingles(Words(column, lower))
-        order = np.lexsort((found, owner))
+        words = Words(column, lower)
+        found, owner = (words.hashes, words.rows()) if by_line else shingles(words)
+        order = np.argsort(found)
+        order = order[np.argsort(owner[order].astype(np.min_scalar_type(len(self.rows))), kind="stable")]
         found, owner = found[order], owner[order]
         new = np.ones(len(found), dtype=bool)
         new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
         self.found, owner = found[new], owner[new]
         self.firsts = np.searchsorted(owner, np.arange(len(self.rows) + 1))
         self.sizes = np.diff(self.firsts)
-        total = np.concatenate([[0], np.cumsum(mixed(self.found + np.uint64(1)))]).astype(np.uint64)
+        total = np.zeros(len(self.found) + 1, dtype=np.uint64)
+        np.cumsum(mixed(self.found + np.uint64(1)), out=total[1:])
         self.item = mixed(total[self.firsts[1:]] - total[self.firsts[:-1]] + self.sizes.astype(np.uint64)).view(np.int64)
         # Equal sets of a chunk count once.
-        _, self.once = np.unique(self.item, return_index=True)
-        self.once = self.once[self.sizes[self.once] > 0]
+        _, once = np.unique(self.item, return_index=True)
         counted = np.zeros(len(self.rows), dtype=bool)
-        counted[self.once] = True
-        self.keys, self.times = np.unique(self.found[counted[owner]] & _PROBE, return_counts=True)
-
-
-def shingle_sets(docs: DataFrame, by_line: bool = False, lower: bool = False, percent: int = 80) -> DataFrame:
-    """The set of every document, or of every line with a word, as ``item`` (equal for equal sets) and ``size``.
-
-    Rows that can have a partner with another set also have their rarest
-    ``tokens`` and all ``shingles``; of equal sets in a chunk, one has them.
+        counted[once[self.sizes[once] > 0]] = True
+        if by_line:
+            key, owner, _, length, least = runs(self.found, self.firsts, percent)
+        else:
+            key, length, least = self.found, np.ones(len(owner), dtype=np.int64), -(-percent * self.sizes // 100)[owner]
+        kept = counted[owner]
+        self.key, self.owner, self.length, self.least = key[kept], owner[kept], length[kept], least[kept]
+        self.keys, self.times = np.unique(self.key & _PROBE, return_counts=True)
+
+    def rarest(self, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Key and set of those keys that a similar set must share one of, by set and rarest first.
+
+        ``times`` tells how often each of ``keys`` occurs in all chunks.
+        """
+        seen = times[np.searchsorted(self.keys, self.key & _PROBE)]
+        group = self.owner * (_LONGEST + 1) + self.length
+        elsewhere = np.bincount(group[seen > 1], minlength=int(group.max(initial=0)) + 1)
+        able = elsewhere[group] >= self.least
+        key, owner, least, seen, group = (x[able] for x in (self.key, self.owner, self.least, seen, group))
+        order = np.lexsort((key, seen, group))
+        key, owner, least, seen, group = (x[order] for x in (key, owner, least, seen, group))
+        first, end = (np.searchsorted(group, group, side=s) for s in ("left", "right"))
+        kept = (np.arange(len(group)) - first <= end - first - least) & (seen > 1)
+        return key[kept], owner[kept]
+
+
+def text_sets(docs: DataFrame, by_line: bool = False, lower: bool = False, percent: int = 80) -> DataFrame:
+    """The shingles of every document, or the words of every line that has some, as ``item`` (equal for equal sets) and ``size``.
+
+    Rows that can have a partner with another set also have their rarest keys as
+    ``tokens`` and all ``members``; of equal sets in a chunk, one has them.
     """
     dealt, chunks = lookup.in_chunks(docs.select("doc_id", "text", text_key().alias("text_key")))
 
     def ask(table: pa.Table) -> pa.Table:
-        sets = Sets(table, by_line, lower)
+        sets = Sets(table, by_line, lower, percent)
         times = np.minimum(sets.times, 65535).astype(np.uint16)
         return lookup.question(table["chunk"][0].as_py(), sets.keys, times, chunks)
 
@@ -90,16 +153,14 @@ def shingle_sets(docs: DataFrame, by_line: bool = False, lower: bool = False, pe
     replies = lookup.answers(dealt.groupBy("chunk").applyInArrow(ask, lookup.ASKED), total, np.uint16)
 
     def describe(table: pa.Table, replies: pa.Table) -> pa.Table:
-        sets, times = Sets(table, by_line, lower), lookup.answered(replies, np.uint16)
+        sets = Sets(table, by_line, lower, percent)
+        keys, owner = sets.rarest(lookup.answered(replies, np.uint16))
         tokens: list = [None] * len(sets.rows)
         whole: list = [None] * len(sets.rows)
-        for i in sets.once:
-            own = sets.found[sets.firsts[i] : sets.firsts[i + 1]]
-            seen = times[np.searchsorted(sets.keys, own & _PROBE)]
-            if 100 * int((seen > 1).sum()) >= percent * len(own):
-                rarest = np.lexsort((own, seen))[: len(own) - -(-percent * len(own) // 100) + 1]
-                tokens[i] = own[rarest][seen[rarest] > 1].view(np.int64)
-                whole[i] = own.tobytes()
+        able, starts = np.unique(owner, return_index=True)
+        for i, own in zip(able.tolist(), np.split(keys.view(np.int64), starts[1:])):
+            tokens[i] = own
+            whole[i] = sets.found[sets.firsts[i] : sets.firsts[i + 1]].tobytes()
         kept = np.flatnonzero(sets.sizes > 0) if by_line else np.arange(len(sets.rows))
         out = pa.table(
             {
@@ -109,7 +170,7 @@ def shingle_sets(docs: DataFrame, by_line: bool = False, lower: bool = False, pe
                 "size": sets.sizes.astype(np.int32),
                 "item": sets.item,
                 "tokens": pa.array(tokens, pa.list_(pa.int64())),
-                "shingles": pa.array(whole, pa.binary()),
+                "members": pa.array(whole, pa.binary()),
             }
         )
         return out.take(pa.array(kept))
@@ -120,7 +181,7 @@ def shingle_sets(docs: DataFrame, by_line: bool = False, lower: bool = False, pe
 def compared(
     sets: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str, block: int = 4096
 ) -> DataFrame:
-    """Run ``compare`` on the sets of each cluster (item, size, tokens, shingles and any other columns).
+    """Run ``compare`` on the sets of each cluster (item, size, tokens, members and any other columns).
 
     ``sets`` has one row per item. A cluster of more than ``block`` sets is dealt into blocks,
     and every pair of blocks is compared.

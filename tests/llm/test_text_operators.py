@@ -94,11 +94,15 @@ def test_signature_tree_in_blocks_finds_every_group():
 def test_similar_lines_match_brute_force(make_docs, odd_texts):
     line = words(8, 50)
     texts = [*odd_texts, f"{line}\n\nown words here", f"first\n{edited(line, 2)}\n{line}", f"{edited(line, 9, 30)}\n{words(9, 12)}"]
+    # Short lines with a few words changed, added or left out, up to and beyond the threshold.
+    for n in (4, 5, 6, 9, 10, 14, 20, 40):
+        short = words(100 + n, n)
+        texts += [short, edited(short, n // 2), f"{short} more", short.split(" ", 1)[1], edited(short, *range(0, n, 9)), edited(short, *range(0, n, 5))]
     seen, expected = [], {}
     for i, text in enumerate(texts):
         kept = []
         for part in (text or "").split("\n"):
-            own = {tuple(split(part)[k : k + 5]) for k in range(max(1, len(split(part)) - 4))} if split(part) else set()
+            own = set(split(part))
             if not own or not any(100 * len(own & s) >= 80 * len(own | s) for s in seen):
                 kept.append(part)
             if own:
