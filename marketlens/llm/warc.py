@@ -29,7 +29,7 @@ INDEX = (
     "page_id long, url string, payload_digest string, record_type string, refers_to long, "
     "file string, offset long, length long"
 )
-RECORDS = "page_id long, url string, record_type string, refers_to long, payload binary"
+RECORDS = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload binary"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _COLUMNS = [x.split()[0] for x in INDEX.split(", ")]
 
@@ -76,14 +76,15 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = 100) -> D
 
     Of the pages with the same payload of at least ``least_revisit`` bytes, the one with the
     smallest id is a response and the others are revisits of it. A null html is an
-    empty payload; rows with a null or repeated id become responses of their own.
+    empty payload. Rows with a null id are responses, and different pages with one id are judged one by one.
     """
     digest, size = F.sha2(F.coalesce("html", F.lit("")), 256), F.octet_length(F.coalesce("html", F.lit("")))
     pages = pages.select("page_id", "url", "html").withColumn("payload_digest", digest)
     long = pages.where(size >= least_revisit).select("page_id", "payload_digest")
     firsts = long.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
     revisits = long.join(firsts.where("refers_to < last"), "payload_digest").where("page_id > refers_to")
-    pages = pages.join(revisits.select("page_id", "refers_to").distinct(), "page_id", "left")
+    # An id can come with several pages, so the payload decides as well.
+    pages = pages.join(revisits.distinct().select("page_id", "payload_digest", "refers_to"), ["page_id", "payload_digest"], "left")
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,10 +121,10 @@ def _schema() -> pa.Schema:
 
 
 def read_records(selected: DataFrame, gap: int = 64 << 10, most: int = 8 << 20) -> DataFrame:
-    """Records of the ``selected`` index rows, as page_id, url, record_type, refers_to and payload.
+    """Records of the ``selected`` index rows, as page_id, url, record_type, refers_to, payload_digest and payload.
 
     Ranges of one file that lie within ``gap`` bytes are read together, up to
-    ``most`` bytes at once. A revisit has an empty payload: its page's content is that of ``refers_to``.
+    ``most`` bytes at once. A revisit has an empty payload: its page's content is that of ``refers_to`` with the same digest.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,6 +140,7 @@ def read_records(selected: DataFrame, gap: int = 64 << 10, most: int = 8 << 20)
                     "url": pa.array([r["url"] for r in run], pa.string()),
                     "record_type": pa.array([kind for kind, _ in found], pa.string()),
                     "refers_to": pa.array([r["refers_to"] for r in run], pa.int64()),
+                    "payload_digest": pa.array([r["payload_digest"] for r in run], pa.string()),
                     "payload": pa.array([payload for _, payload in found], pa.binary()),
                 }
             )
@@ -166,15 +168,13 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     folder = folder or f"{work_dir(spark)}/marketlens/archives/{uuid.uuid4().hex}"
     index = write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
     found = read_records(index).select(
-        "page_id", "record_type", "refers_to",
-        F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"),
+        "page_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.when(F.col("record_type") == "revisit", F.col("payload_digest")).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
     )
     found = materialize(found, "warc-payloads")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     responses = found.where("record_type = 'response'").select(columns)
     # Only revisits look for another record's payload, so that responses don't meet on a null key.
-    full = responses.groupBy(F.col("page_id").alias("refers_to")).agg(
-        F.max_by("payload_digest", "payload_bytes").alias("payload_digest"), F.max("payload_bytes").alias("payload_bytes")
-    )
-    revisits = found.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to")
-    return responses.unionByName(revisits.join(full, "refers_to", "left").select(columns))
+    full = responses.groupBy(F.col("page_id").alias("refers_to"), "payload_digest").agg(F.max("payload_bytes").alias("payload_bytes"))
+    revisits = found.where("record_type = 'revisit'").drop("payload_bytes")
+    return responses.unionByName(revisits.join(full, ["refers_to", "payload_digest"], "left").select(columns))

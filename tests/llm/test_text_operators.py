@@ -139,6 +139,15 @@ def test_archives_round_trip(spark, tmp_path):
     assert sorted(r.page_id for r in some) == [3, 6]
 
 
+def test_pages_with_one_id_keep_their_own_payloads(spark, tmp_path):
+    copy, other = "<p>" + "x" * 200, "<p>" + "y" * 300
+    pages = spark.createDataFrame([(1, "a", copy), (2, "b", copy), (2, "c", other)], "page_id long, url string, html string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    rows = warc.archived_pages(spark, str(tmp_path), str(tmp_path / "w")).collect()
+    found = sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in rows)
+    assert found == [(1, 203, "response", None), (2, 203, "revisit", 1), (2, 303, "response", None)]
+
+
 def test_mix_meets_targets_and_repeats(make_docs):
     texts = [words(i, 60 + i) for i in range(80)] + [None, "", words(99, 9_000)]
     source = [["a", "b", None][i % 3] for i in range(80)] + ["a", "e", "d"]
