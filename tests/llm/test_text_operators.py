@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from sample_words import words
 
+import corpus_pipeline
 from marketlens.llm import contamination, language_id, language_model, mixing, quality_rules
 from marketlens.llm import repeated_text, similar_documents, similar_lines, toxicity, warc
 from marketlens.llm.components import components
@@ -217,6 +218,11 @@ def test_language_is_recognised(make_docs):
     assert [rows[i].lang_pred for i in (40, 41, 42)] == ["und", "und", "y"]
 
 
+def test_texts_stay_if_no_language_is_known(spark, make_docs):
+    docs = make_docs(["some words", "漢字", "123 !", "", None], lang=[None] * 5)
+    assert sorted(r.doc_id for r in corpus_pipeline.in_known_language(spark, docs, "").collect()) == [0, 1]
+
+
 def test_toxicity_learns_a_word(spark, make_docs):
     # "scoundrel" stands for an insult in made-up texts.
     texts = [words(i, 30) + (" Scoundrel! " if i % 4 == 0 else " ") + words(i + 500, 30) for i in range(240)]
