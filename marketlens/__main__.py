@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from marketlens.plans import analyses, churn_model, fact_jobs, marts, order_grain, orders, profiles, sellers, statistics
+from marketlens.plans import analyses, churn_model, fact_jobs, kpis, marts, order_grain, orders, profiles, sellers, statistics
 from marketlens.streaming import monthly_trend, orders_ingest, review_scores
 
-JOB_MODULES = (analyses, churn_model, fact_jobs, marts, order_grain, orders, profiles, sellers, statistics, monthly_trend, orders_ingest,
+JOB_MODULES = (analyses, churn_model, fact_jobs, kpis, marts, order_grain, orders, profiles, sellers, statistics, monthly_trend, orders_ingest,
                review_scores)
 
 

@@ -28,6 +28,7 @@ Plan shape (what Spark runs):
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,7 @@ from marketlens.operators.joins import attach_geolocation, translate_category
 from marketlens.session import dataset_token, dataset_version, materialize, work_dir
 from marketlens.sources.raw import read_raw_tables
 from marketlens.sources.schemas import FACT_COLUMNS, FACT_SCHEMA, ORDER_TIMESTAMP_COLUMNS
-from marketlens.sources.sinks import path_exists, publish_table
+from marketlens.sources.sinks import has_version, mark_version, publish_table
 
 # Product measures filled with their median, and constant fills.
 MEDIAN_FILLED = (
@@ -223,7 +224,7 @@ def build_fact(tables: dict[str, DataFrame]) -> DataFrame:
     return build_fact_stages(tables).fact
 
 
-# Fact tables and stages built in this process, by application, input folder and its version.
+# Fact tables written to other places than the default, and stages, by application, input folder and its version.
 _FACT_PATHS: dict[tuple[str, str, str], str] = {}
 _STAGES: dict[tuple[str, str, str], FactStages] = {}
 
@@ -233,8 +234,13 @@ def build_key(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
     return spark.sparkContext.applicationId, data_dir, dataset_version(spark, data_dir)
 
 
+def fact_version(spark: SparkSession, data_dir: str) -> str:
+    """Names what a stored fact table depends on: the raw tables and its own columns."""
+    return f"{dataset_version(spark, data_dir)}-{hashlib.sha1(FACT_SCHEMA.json().encode()).hexdigest()[:8]}"
+
+
 def default_fact_path(spark: SparkSession, data_dir: str) -> str:
-    return f"{work_dir(spark)}/marketlens/fact-{dataset_token(data_dir)}"
+    return f"{work_dir(spark)}/marketlens/fact-{dataset_token(spark, data_dir)}"
 
 
 def write_fact(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
@@ -243,15 +249,18 @@ def write_fact(spark: SparkSession, data_dir: str, path: str | None = None) -> s
     stages = _STAGES[key] = build_fact_stages(read_raw_tables(spark, data_dir))
     target = path or default_fact_path(spark, data_dir)
     publish_table(stages.fact, target)
+    mark_version(spark, target, fact_version(spark, data_dir))
     _FACT_PATHS[key] = target
     return target
 
 
 def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table for ``data_dir``, built once per application and version of the raw tables."""
-    key = build_key(spark, data_dir)
-    path = _FACT_PATHS.get(key)
-    if path is None or not path_exists(spark, path):
+    """The fact table for ``data_dir``, built once for each version of the raw tables.
+
+    It is kept in the work folder, where later applications find it.
+    """
+    path = _FACT_PATHS.get(build_key(spark, data_dir), default_fact_path(spark, data_dir))
+    if not has_version(spark, path, fact_version(spark, data_dir)):
         path = write_fact(spark, data_dir)
     return spark.read.schema(FACT_SCHEMA).parquet(path)
 

@@ -15,7 +15,9 @@ from marketlens.operators.analysis import order_mart
 from marketlens.operators.marts import dashboard_customer_mart
 from marketlens.operators.profiling import missing_report
 from marketlens.operators.quantiles import approx_percentiles_row, exact_percentiles_row
-from marketlens.plans.fact import _FACT_PATHS, build_fact_stages, build_key, fact_stages, load_fact, write_fact
+from marketlens.plans.fact import (
+    _FACT_PATHS, build_fact_stages, build_key, fact_stages, fact_version, join_raw_tables, load_fact, write_fact,
+)
 from marketlens.plans.fact_sql import (
     FACT_BEFORE_CLAMP_SQL,
     FACT_JOINED_SQL,
@@ -28,7 +30,7 @@ from marketlens.plans.fact_sql import (
 from marketlens.session import dataset_token, work_dir
 from marketlens.sources.raw import read_raw_table, read_raw_tables
 from marketlens.sources.schemas import FACT_SCHEMA
-from marketlens.sources.sinks import publish_table, read_csv_table, write_table
+from marketlens.sources.sinks import mark_version, publish_table, read_csv_table, write_table
 
 MISSING_CHECKS = ("order_id", "customer_id", "price", "order_delivered_customer_date")
 FEATURE_CHECKS = (
@@ -112,8 +114,8 @@ FACT_VALIDATION_REPORT_SQL = over_fact(
 
 def fact_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values after the joins and in the finished fact table."""
-    stages = build_fact_stages(read_raw_tables(spark, data_dir), checkpoint=False)
-    return missing_report(stages.joined, "joined").unionByName(missing_report(load_fact(spark, data_dir), "final"))
+    joined = join_raw_tables(read_raw_tables(spark, data_dir))
+    return missing_report(joined, "joined").unionByName(missing_report(load_fact(spark, data_dir), "final"))
 
 
 def _missing_sql(stage: str, source: str, columns) -> str:
@@ -233,7 +235,7 @@ FACT_EXPORT_COLUMNS = (
 def fact_csv_export(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Write all fact columns as header CSV and read them back with the fact schema."""
     fact = load_fact(spark, data_dir)
-    path = output_path or f"{work_dir(spark)}/marketlens/fact-csv-{dataset_token(data_dir)}"
+    path = output_path or f"{work_dir(spark)}/marketlens/fact-csv-{dataset_token(spark, data_dir)}"
     write_table(fact, path, fmt="csv")
     back = read_csv_table(spark, path, FACT_SCHEMA)
     return back.select(*FACT_EXPORT_COLUMNS)
@@ -249,10 +251,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     interrupted run leaves either the previous or the new complete copy of
     every output. The validation report informs and never stops the run.
     """
-    base = (output_dir or f"{work_dir(spark)}/marketlens/dashboard-{dataset_token(data_dir)}").rstrip("/")
+    base = (output_dir or f"{work_dir(spark)}/marketlens/dashboard-{dataset_token(spark, data_dir)}").rstrip("/")
     fact_path = f"{base}/fact_table"
     tables = read_raw_tables(spark, data_dir)
     publish_table(build_fact_stages(tables).fact, fact_path)
+    mark_version(spark, fact_path, fact_version(spark, data_dir))
     _FACT_PATHS[build_key(spark, data_dir)] = fact_path
     fact = spark.read.schema(FACT_SCHEMA).parquet(fact_path)
     outputs = {

@@ -33,10 +33,17 @@ from marketlens.operators.marts import (
 )
 from marketlens.plans.fact import join_raw_tables, load_fact
 from marketlens.plans.fact_sql import days_sql, joined_sql, over_fact, parsed_orders_sql
-from marketlens.session import dataset_token, work_dir
+from marketlens.session import dataset_token, dataset_version, work_dir
 from marketlens.sources.raw import read_raw_tables
 from marketlens.sources.schemas import ORDER_TIMESTAMP_COLUMNS
-from marketlens.sources.sinks import read_csv_table, write_table
+from marketlens.sources.sinks import has_version, mark_version, publish_table, read_csv_table, write_table
+
+
+ETL_MART_SCHEMA = (
+    "customer_unique_id string, total_orders bigint, total_revenue double, avg_order_value double, "
+    "avg_delivery_time double, avg_review_score double, recency double, churn_flag string, payment_type string, "
+    "top_category string, customer_city string, customer_state string"
+)
 
 
 @dataclass
@@ -69,7 +76,7 @@ def write_and_read_csv(df: DataFrame, path: str) -> DataFrame:
 
 
 def default_output(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{work_dir(spark)}/marketlens/{name}-{dataset_token(data_dir)}"
+    return f"{work_dir(spark)}/marketlens/{name}-{dataset_token(spark, data_dir)}"
 
 
 def customer_mart_etl(
@@ -90,12 +97,21 @@ def customer_mart_etl(
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         target = output_path or default_output(spark, data_dir, "customer_mart_etl")
-        mart = write_and_read_csv(stages.mart, target)
-        write_table(stage_audit(stages), audit_path or f"{target.rstrip('/')}-stage-audit", fmt="csv")
+        publish_table(stages.mart, target, fmt="csv")
+        publish_table(stage_audit(stages), audit_path or f"{target.rstrip('/')}-stage-audit", fmt="csv")
+        mark_version(spark, target, dataset_version(spark, data_dir))
     finally:
         for df in cached:
             df.unpersist()
-    return mart
+    return read_csv_table(spark, target, ETL_MART_SCHEMA)
+
+
+def stored_customer_mart(spark: SparkSession, data_dir: str) -> str:
+    """Where the batch mart of the raw tables and its audit lie; they are written first if the tables have changed."""
+    path = default_output(spark, data_dir, "customer_mart_etl")
+    if not has_version(spark, path, dataset_version(spark, data_dir)):
+        customer_mart_etl(spark, data_dir)
+    return path
 
 
 def customer_dashboard_mart(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -112,12 +128,12 @@ def order_mart_export(spark: SparkSession, data_dir: str, output_path: str | Non
 
 def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churned and active buyer counts and shares from the batch mart."""
-    return churn_rate_of(etl_stages(read_raw_tables(spark, data_dir)).mart)
+    return churn_rate_of(read_csv_table(spark, stored_customer_mart(spark, data_dir), ETL_MART_SCHEMA))
 
 
 def churn_threshold_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers whose churn status differs between the two mart lineages."""
-    etl = etl_stages(read_raw_tables(spark, data_dir)).mart
+    etl = read_csv_table(spark, stored_customer_mart(spark, data_dir), ETL_MART_SCHEMA)
     dash = dashboard_customer_mart(load_fact(spark, data_dir))
     return churn_threshold_comparison_of(etl, dash)
 
@@ -154,7 +170,8 @@ def stage_audit(s: EtlStages) -> DataFrame:
 
 def customer_mart_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows before and after each dedup, drop and pre-aggregation of the batch job."""
-    return stage_audit(etl_stages(read_raw_tables(spark, data_dir)))
+    path = f"{stored_customer_mart(spark, data_dir)}-stage-audit"
+    return read_csv_table(spark, path, "step string, table_name string, rows_before bigint, rows_after bigint")
 
 
 def _dedup(t: str) -> str:

@@ -50,7 +50,7 @@ def dedupe_orders(typed: DataFrame) -> DataFrame:
 
 def orders_typed_load(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Load raw orders into a typed table (Parquet) plus a quarantine table."""
-    base = output_path or f"{work_dir(spark)}/marketlens/orders-typed-{dataset_token(data_dir)}"
+    base = output_path or f"{work_dir(spark)}/marketlens/orders-typed-{dataset_token(spark, data_dir)}"
     typed, quarantined = split_orders(read_raw_table(spark, data_dir, "shop_orders"))
     from marketlens.sources.sinks import publish_table
 

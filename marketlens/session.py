@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 import tempfile
 import uuid
@@ -37,15 +36,21 @@ def work_dir(spark: SparkSession) -> str:
     raise RuntimeError("marketlens needs spark.checkpoint.dir set to a shared folder on a cluster")
 
 
-def dataset_token(data_dir: str) -> str:
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in that system's full notation."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files, files.makeQualified(found)
+
+
+def dataset_token(spark: SparkSession, data_dir: str) -> str:
     """A short stable name for an input folder, used to key derived tables."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
+    return hashlib.sha1(str(hadoop_path(spark, data_dir)[1]).encode("utf-8")).hexdigest()[:16]
 
 
 def dataset_version(spark: SparkSession, data_dir: str) -> str:
     """Changes when a table of the folder is replaced, added or removed."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, path = hadoop_path(spark, data_dir)
     entries = sorted((str(s.getPath()), s.getLen(), s.getModificationTime()) for s in files.listStatus(path))
     return hashlib.sha1(repr(entries).encode("utf-8")).hexdigest()[:16]
 
@@ -86,7 +91,8 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     (small outputs become few files), the read splits by file size, and later
     reads prune columns and push filters into the scan. The table survives
     the loss of any executor, so the shuffle files behind it are removed as
-    soon as it is complete. :func:`release` removes the table itself.
+    soon as it is complete. :func:`release` removes the table itself; what is
+    still there when the application ends goes then.
     """
     spark = df.sparkSession
     folder = f"{name}-{uuid.uuid4().hex}"
@@ -98,6 +104,8 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     finally:
         spark.conf.set(_CLEANUP, before)
     _TABLES.add(folder)
+    files, place = hadoop_path(spark, path)
+    files.deleteOnExit(place)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -108,7 +116,6 @@ def release(*tables: DataFrame) -> None:
         for folder in folders:
             token = folder.rsplit("/", 1)[1]
             if token in _TABLES:
-                spark = table.sparkSession
-                path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-                path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+                files, path = hadoop_path(table.sparkSession, folder)
+                files.delete(path, True)
                 _TABLES.discard(token)

@@ -30,6 +30,20 @@ RAW_TABLES: tuple[str, ...] = (
 )
 
 
+# File names of the public data set's CSV exports.
+EXPORT_FILES: dict[str, str] = {
+    "shop_customers": "olist_customers_dataset.csv",
+    "geolocation": "olist_geolocation_dataset.csv",
+    "order_items": "olist_order_items_dataset.csv",
+    "order_payments": "olist_order_payments_dataset.csv",
+    "order_reviews": "olist_order_reviews_dataset.csv",
+    "shop_orders": "olist_orders_dataset.csv",
+    "products": "olist_products_dataset.csv",
+    "sellers": "olist_sellers_dataset.csv",
+    "category_translation": "product_category_name_translation.csv",
+}
+
+
 class MissingTableError(FileNotFoundError):
     """A raw table needed by a job is not present in the input folder."""
 
@@ -58,7 +72,7 @@ def read_stored_table(
     """Read one raw table with the columns and types that its files have.
 
     ``fmt`` is ``parquet`` or ``csv``; without it the table's Parquet dataset is
-    read, or else its CSV file. CSV has a header, quoted fields that may span
+    read, or else its CSV file, under the table's name or that of the public exports. CSV has a header, quoted fields that may span
     lines and doubled quotes; all its columns are text. One CSV file is read
     by one task, since a quoted field may span lines.
     Raises :class:`MissingTableError` naming the table when it is absent.
@@ -66,17 +80,19 @@ def read_stored_table(
     if fmt not in (None, "parquet", "csv"):
         raise ValueError(f"unsupported raw format: {fmt}")
     name = (file_names or {}).get(table)
-    if name and not fmt:
-        fmt = "csv" if name.endswith(".csv") else "parquet"
-    for kind in (fmt,) if fmt else ("parquet", "csv"):
-        path = f"{data_dir.rstrip('/')}/{name or f'{table}.{kind}'}"
+    names = [name] if name else [f"{table}.parquet", f"{table}.csv", EXPORT_FILES[table]]
+    if fmt and not name:
+        names = [n for n in names if n.endswith(f".{fmt}")]
+    for name in names:
+        path = f"{data_dir.rstrip('/')}/{name}"
+        kind = fmt or ("csv" if name.endswith(".csv") else "parquet")
         try:
             return spark.read.options(**(CSV_READ_OPTIONS if kind == "csv" else {})).format(kind).load(path)
         except AnalysisException as exc:
             if exc.getCondition() != "PATH_NOT_FOUND":
                 raise
             missing = exc
-    raise MissingTableError(table, path) from missing
+    raise MissingTableError(table, f"{data_dir.rstrip('/')}/{names[0]}") from missing
 
 
 def read_raw_table(

@@ -17,11 +17,12 @@ Unicode) and NULLs survive a round trip through :func:`read_csv_table`.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlens.session import hadoop_path
+
 # Options that make header CSV round-trip exactly: NULL is an empty unquoted
 # field, an empty string is a quoted empty field, quotes are doubled and
 # surrounding spaces are kept.
@@ -80,50 +81,52 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm.org.apache.hadoop.fs.Path
-
-
 def publish_table(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
-    """Write ``df`` and atomically swap it in at ``path``.
+    """Write ``df`` beside ``path`` and swap it in, so that a complete copy exists at any time.
 
-    The staging and retired folders are named by this call, so the only
-    folder removed is the retired previous copy this call moved aside.
+    A run that stops leaves at most one more copy or part of one beside ``path``. The next
+    run writes over it, and removes only the copy that it moved aside itself.
     """
     spark = df.sparkSession
-    token = uuid.uuid4().hex
-    staging = f"{path.rstrip('/')}._staging-{token}"
-    retired = f"{path.rstrip('/')}._retired-{token}"
     opts = dict(CSV_OPTIONS) if fmt == "csv" else {}
     opts.update(options)
     restore_table(spark, path)
-    df.write.format(fmt).options(**opts).mode("errorifexists").save(staging)
-    fs, Path = _hadoop_fs(spark, path)
-    target = Path(path)
-    moved = False
-    if fs.exists(target):
-        if not fs.rename(target, Path(retired)):
-            raise OSError(f"could not move previous output {path} aside")
-        moved = True
-    if not fs.rename(Path(staging), target):
-        if moved:
-            fs.rename(Path(retired), target)
-        raise OSError(f"could not publish {staging} to {path}")
+    files, target = hadoop_path(spark, path.rstrip("/"))
+    new, old = target.suffix("._new"), target.suffix("._old")
+    df.write.format(fmt).options(**opts).mode("overwrite").save(str(new))
+    moved = files.exists(target)
+    if moved and not files.rename(target, old):
+        raise OSError(f"could not move previous output {path} aside")
+    if not files.rename(new, target):
+        restore_table(spark, path)
+        raise OSError(f"could not publish {new} to {path}")
     if moved:
-        fs.delete(Path(retired), True)
+        files.delete(old, True)
 
 
 def restore_table(spark: SparkSession, path: str) -> None:
-    """Put back the complete copy that a publish had moved aside when it was stopped between its two renames."""
-    fs, Path = _hadoop_fs(spark, path)
-    if not fs.exists(Path(path)):
-        aside = fs.globStatus(Path(f"{path.rstrip('/')}._retired-*")) or []
-        if len(aside):
-            fs.rename(max(aside, key=lambda s: s.getModificationTime()).getPath(), Path(path))
+    """Settle what a stopped publish left: its earlier copy comes back, or else waits to be written over."""
+    files, target = hadoop_path(spark, path.rstrip("/"))
+    old = target.suffix("._old")
+    if files.exists(old):
+        files.rename(old, target.suffix("._new") if files.exists(target) else target)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, Path = _hadoop_fs(spark, path)
-    return bool(fs.exists(Path(path)))
+    files, place = hadoop_path(spark, path)
+    return bool(files.exists(place))
+
+
+def mark_version(spark: SparkSession, path: str, version: str) -> None:
+    """Note beside a complete table what it was made from."""
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("overwrite").parquet(f"{path.rstrip('/')}-version")
+
+
+def has_version(spark: SparkSession, path: str, version: str) -> bool:
+    """Whether there is a complete table at ``path`` that was made from this version of its input."""
+    restore_table(spark, path)
+    note = f"{path.rstrip('/')}-version"
+    if not (path_exists(spark, path) and path_exists(spark, note)):
+        return False
+    row = spark.read.schema("version string").parquet(note).first()
+    return row is not None and row["version"] == version

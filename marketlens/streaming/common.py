@@ -12,7 +12,8 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batc
     """A file stream of a raw table: Parquet files named ``<table>*.parquet``.
 
     ``files_per_batch`` caps each micro-batch, so files are consumed in
-    arrival order a few at a time. Files of any age are read, also after a restart.
+    arrival order a few at a time. Files of any age are read, also after a restart. Each file is read once:
+    new rows must come in new files, not in a file replaced under its old name.
     """
     reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch:

@@ -46,7 +46,7 @@ def current_months(spark: SparkSession, sink_path: str) -> DataFrame:
 def monthly_order_trend_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                                files_per_batch: int | None = None) -> DataFrame:
     """Stream the orders of ``data_dir`` into live monthly counts and revenue; return the months."""
-    out = (output_dir or f"{work_dir(spark)}/marketlens/monthly-stream-{dataset_token(data_dir)}").rstrip("/")
+    out = (output_dir or f"{work_dir(spark)}/marketlens/monthly-stream-{dataset_token(spark, data_dir)}").rstrip("/")
     totals_path = f"{out}/payment_totals"
     totals = payment_summary(read_raw_table(spark, data_dir, "order_payments").distinct()).select(
         "order_id", "total_payment_value"

@@ -54,7 +54,7 @@ def start_orders_ingest(spark: SparkSession, source_dir: str, output_dir: str, f
 
 def orders_stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest every order currently in ``data_dir`` and return the typed table."""
-    out = output_dir or f"{work_dir(spark)}/marketlens/orders-stream-{dataset_token(data_dir)}"
+    out = output_dir or f"{work_dir(spark)}/marketlens/orders-stream-{dataset_token(spark, data_dir)}"
     for q in start_orders_ingest(spark, data_dir, out):
         run_available(q)
     return spark.read.schema(TYPED_ORDERS_SCHEMA).parquet(f"{out}/orders")

@@ -28,7 +28,7 @@ def _write_batch(path: str):
 def review_scores_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                          files_per_batch: int | None = None) -> DataFrame:
     """Stream the reviews of ``data_dir`` into daily counts per score; return the counts."""
-    out = (output_dir or f"{work_dir(spark)}/marketlens/review-stream-{dataset_token(data_dir)}").rstrip("/")
+    out = (output_dir or f"{work_dir(spark)}/marketlens/review-stream-{dataset_token(spark, data_dir)}").rstrip("/")
     reviews = read_stream(spark, data_dir, "order_reviews", files_per_batch)
     dated = reviews.withColumn("day", parse_timestamp("review_creation_date").cast("date")).where(
         F.col("day").isNotNull()

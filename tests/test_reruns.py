@@ -4,10 +4,14 @@ import os
 import tempfile
 from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import segmentation
+from marketlens.plans import fact
 from marketlens.plans.fact import load_fact
+from marketlens.plans.kpis import kpi_report
+from marketlens.session import dataset_token
 from marketlens.sources.raw import RAW_TABLES, read_raw_table
 from marketlens.sources.sinks import publish_table, restore_table
 
@@ -16,27 +20,40 @@ def _ids(spark, path):
     return sorted(r["id"] for r in spark.read.parquet(path).collect())
 
 
-def test_copy_moved_aside_by_a_stopped_publish_comes_back(spark):
-    target = os.path.join(tempfile.mkdtemp(prefix="ml-stopped-"), "table")
-    publish_table(spark.range(4), target)
-    # the state between the two renames: the old copy is aside and the new one not yet in place
-    os.rename(target, f"{target}._retired-0")
-    restore_table(spark, target)
-    assert _ids(spark, target) == [0, 1, 2, 3]
-    restore_table(spark, target)
-    assert _ids(spark, target) == [0, 1, 2, 3]
-
-
-def test_publish_after_a_stopped_publish_leaves_one_copy(spark):
+@pytest.mark.parametrize("left", ["part", "aside", "swapped"])
+def test_one_copy_remains_after_a_stopped_publish(spark, left):
     base = tempfile.mkdtemp(prefix="ml-stopped-")
     target = os.path.join(base, "table")
     publish_table(spark.range(4), target)
-    os.rename(target, f"{target}._retired-0")
+    if left == "part":  # stopped while writing
+        os.makedirs(f"{target}._new/_temporary")
+    elif left == "aside":  # stopped between the two renames
+        spark.range(9).write.parquet(f"{target}._new")
+        os.rename(target, f"{target}._old")
+    else:  # stopped before the earlier copy was removed
+        spark.range(9).write.parquet(f"{target}._old")
+    restore_table(spark, target)
+    assert _ids(spark, target) == [0, 1, 2, 3]
     publish_table(spark.range(2), target)
     assert _ids(spark, target) == [0, 1]
     assert os.listdir(base) == ["table"]
 
 
+def test_outputs_do_not_move_with_the_working_folder(spark, monkeypatch):
+    monkeypatch.chdir(tempfile.gettempdir())
+    before = dataset_token(spark, "file:/data/shop"), dataset_token(spark, "/data/shop/")
+    monkeypatch.chdir("/")
+    assert before == (dataset_token(spark, "/data/shop"),) * 2
+
+
+def test_later_application_uses_the_stored_fact_table(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.001"
+    expected = sorted(map(tuple, kpi_report(spark, folder).collect()))
+    monkeypatch.setattr(fact, "_FACT_PATHS", {})
+    monkeypatch.setattr(fact, "write_fact", None)
+    assert sorted(map(tuple, kpi_report(spark, folder).collect())) == expected
+
+
 def test_fact_table_follows_changed_raw_tables(spark, data_root):
     source = f"{data_root}/sf0.001"
     folder = tempfile.mkdtemp(prefix="ml-changed-")
