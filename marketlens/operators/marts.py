@@ -30,12 +30,11 @@ DASHBOARD_MART_COLUMNS = (
 )
 
 
-def _buyer_aggregate(rows: DataFrame) -> DataFrame:
+def buyer_figures(rows: DataFrame) -> DataFrame:
+    """All figures of a buyer that don't depend on other buyers; rows without a buyer form a group of their own."""
     key = row_order_key(*FACT_ROW_KEY)
-    latest = rows.agg(F.max("order_purchase_timestamp").alias("__latest"))
-    per = (
-        rows.where(F.col("customer_unique_id").isNotNull())
-        .groupBy("customer_unique_id")
+    return (
+        rows.groupBy("customer_unique_id")
         .agg(
             F.count_distinct("order_id").cast("bigint").alias("total_orders"),
             F.coalesce(F.sum("total_payment_value"), F.lit(0.0)).alias("total_revenue"),
@@ -49,7 +48,11 @@ def _buyer_aggregate(rows: DataFrame) -> DataFrame:
             first_non_null("customer_state", key).alias("__state"),
         )
     )
-    return per.crossJoin(F.broadcast(latest))
+
+
+def _buyer_aggregate(rows: DataFrame) -> DataFrame:
+    latest = rows.agg(F.max("order_purchase_timestamp").alias("__latest"))
+    return buyer_figures(rows.where(F.col("customer_unique_id").isNotNull())).crossJoin(F.broadcast(latest))
 
 
 def etl_customer_mart(rows: DataFrame, churn_days: float = 90) -> DataFrame:
@@ -57,7 +60,11 @@ def etl_customer_mart(rows: DataFrame, churn_days: float = 90) -> DataFrame:
 
     ``avg_order_value`` is revenue per distinct order.
     """
-    per = _buyer_aggregate(rows)
+    return etl_mart_columns(_buyer_aggregate(rows), churn_days)
+
+
+def etl_mart_columns(per: DataFrame, churn_days: float = 90, *others: str) -> DataFrame:
+    """The batch mart of buyers' figures and the latest purchase of all (``__latest``), with any ``others`` of its columns."""
     recency = days_between("__latest", "__last")
     return per.select(
         "customer_unique_id",
@@ -72,6 +79,7 @@ def etl_customer_mart(rows: DataFrame, churn_days: float = 90) -> DataFrame:
         "top_category",
         F.col("__city").alias("customer_city"),
         F.col("__state").alias("customer_state"),
+        *others,
     )
 
 

@@ -55,6 +55,7 @@ class EtlStages:
     joined: DataFrame
     joined_deduped: DataFrame
     priced: DataFrame
+    rows: DataFrame
     mart: DataFrame
 
 
@@ -66,7 +67,7 @@ def etl_stages(tables: dict[str, DataFrame], churn_days: float = 90) -> EtlStage
     joined_deduped = joined.distinct()
     priced = joined_deduped.where(F.col("price").isNotNull())
     rows = add_delivery_time(priced, floor_at_zero=True)
-    return EtlStages(tables, deduped, orders, kept, joined, joined_deduped, priced, etl_customer_mart(rows, churn_days))
+    return EtlStages(tables, deduped, orders, kept, joined, joined_deduped, priced, rows, etl_customer_mart(rows, churn_days))
 
 
 def write_and_read_csv(df: DataFrame, path: str) -> DataFrame:

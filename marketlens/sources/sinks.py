@@ -122,11 +122,14 @@ def mark_version(spark: SparkSession, path: str, version: str) -> None:
     spark.range(1).select(F.lit(version).alias("version")).write.mode("overwrite").parquet(f"{path.rstrip('/')}-version")
 
 
+def noted_version(spark: SparkSession, path: str) -> str | None:
+    """What :func:`mark_version` noted last for ``path``."""
+    note = f"{path.rstrip('/')}-version"
+    row = spark.read.schema("version string").parquet(note).first() if path_exists(spark, note) else None
+    return row["version"] if row else None
+
+
 def has_version(spark: SparkSession, path: str, version: str) -> bool:
     """Whether there is a complete table at ``path`` that was made from this version of its input."""
     restore_table(spark, path)
-    note = f"{path.rstrip('/')}-version"
-    if not (path_exists(spark, path) and path_exists(spark, note)):
-        return False
-    row = spark.read.schema("version string").parquet(note).first()
-    return row is not None and row["version"] == version
+    return path_exists(spark, path) and noted_version(spark, path) == version
