@@ -13,11 +13,17 @@ from __future__ import annotations
 import argparse
 import sys
 
-from marketlens.plans import analyses, churn_model, fact_jobs, kpis, marts, order_grain, orders, profiles, sellers, statistics
-from marketlens.streaming import monthly_trend, orders_ingest, review_scores
+from marketlens.plans import (
+    analyses, baskets, churn_model, drilldown, fact_jobs, kpis, marts, order_grain, orders, price_changes, profiles,
+    review_terms, rivals, sellers, statistics, transit,
+)
+from marketlens.streaming import active_periods, monthly_trend, orders_ingest, payment_matching, review_scores
 
-JOB_MODULES = (analyses, churn_model, fact_jobs, kpis, marts, order_grain, orders, profiles, sellers, statistics, monthly_trend, orders_ingest,
-               review_scores)
+JOB_MODULES = (
+    analyses, baskets, churn_model, drilldown, fact_jobs, kpis, marts, order_grain, orders, price_changes, profiles,
+    review_terms, rivals, sellers, statistics, transit, active_periods, monthly_trend, orders_ingest, payment_matching,
+    review_scores,
+)
 
 
 def available_jobs() -> dict:

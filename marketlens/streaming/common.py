@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.sources.schemas import RAW_SCHEMAS
@@ -26,3 +29,29 @@ def run_available(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
+
+
+def write_updates(path: str) -> Callable[[DataFrame, int], None]:
+    """A sink for changed rows: each micro-batch fills a folder of its own, which it replaces when it is repeated."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return write
+
+
+def latest_rows(spark: SparkSession, path: str, schema: str, *keys: str) -> DataFrame:
+    """The last row that :func:`write_updates` wrote for each key."""
+    rows = spark.read.schema(f"{schema}, batch_id bigint").option("basePath", path).parquet(f"{path}/batch_id=*")
+    others = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("row"))
+    return last.select(*keys, "row.*")
+
+
+def run_updates(changed: DataFrame, out: str, name: str) -> None:
+    """Read all that has arrived and write the changed rows of an aggregate to ``<out>/<name>``, resuming where a run stopped."""
+    query = (
+        changed.writeStream.outputMode("update").foreachBatch(write_updates(f"{out}/{name}"))
+        .option("checkpointLocation", f"{out}/_checkpoints/{name}").trigger(availableNow=True).start()
+    )
+    run_available(query)

@@ -12,37 +12,16 @@ idempotent; the current value of a month is its row from the latest batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.timestamps import month_start
 from marketlens.operators.aggregates import payment_summary
 from marketlens.session import dataset_token, work_dir
 from marketlens.sources.raw import read_raw_table
-from marketlens.streaming.common import read_stream, run_available
+from marketlens.streaming.common import latest_rows, read_stream, run_updates
 from marketlens.streaming.orders_ingest import typed_order_stream
 
-SINK_SCHEMA = "month date, orders bigint, revenue double, batch_id bigint"
-
-
-def _write_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{path}/batch_id={batch_id}"
-        )
-
-    return write
-
-
-def current_months(spark: SparkSession, sink_path: str) -> DataFrame:
-    """Latest emitted row of every month in the sink."""
-    rows = spark.read.schema("month date, orders bigint, revenue double").option("basePath", sink_path).parquet(
-        f"{sink_path}/batch_id=*"
-    )
-    latest = Window.partitionBy("month").orderBy(F.desc("batch_id"))
-    return rows.withColumn("__rn", F.row_number().over(latest)).where("__rn = 1").select("month", "orders", "revenue")
-
-
 def monthly_order_trend_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                                files_per_batch: int | None = None) -> DataFrame:
     """Stream the orders of ``data_dir`` into live monthly counts and revenue; return the months."""
@@ -62,12 +41,8 @@ def monthly_order_trend_stream(spark: SparkSession, data_dir: str, output_dir: s
             F.coalesce(F.sum("total_payment_value"), F.lit(0.0)).alias("revenue"),
         )
     )
-    query = (
-        monthly.writeStream.outputMode("update").foreachBatch(_write_batch(f"{out}/months"))
-        .option("checkpointLocation", f"{out}/_checkpoints/months").trigger(availableNow=True).start()
-    )
-    run_available(query)
-    return current_months(spark, f"{out}/months")
+    run_updates(monthly, out, "months")
+    return latest_rows(spark, f"{out}/months", "month date, orders bigint, revenue double", "month")
 
 
 def _reference_sql() -> str:

@@ -8,21 +8,12 @@ in update mode into an idempotent per-batch sink, as in the monthly trend.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.timestamps import parse_timestamp
 from marketlens.session import dataset_token, work_dir
-from marketlens.streaming.common import read_stream, run_available
-
-
-def _write_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{path}/batch_id={batch_id}"
-        )
-
-    return write
+from marketlens.streaming.common import latest_rows, read_stream, run_updates
 
 
 def review_scores_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -38,16 +29,9 @@ def review_scores_stream(spark: SparkSession, data_dir: str, output_dir: str | N
         .groupBy("day", "review_score")
         .agg(F.count(F.lit(1)).cast("bigint").alias("reviews"))
     )
-    query = (
-        counts.writeStream.outputMode("update").foreachBatch(_write_batch(f"{out}/counts"))
-        .option("checkpointLocation", f"{out}/_checkpoints/counts").trigger(availableNow=True).start()
-    )
-    run_available(query)
-    rows = spark.read.schema("day date, review_score int, reviews bigint").option("basePath", f"{out}/counts").parquet(
-        f"{out}/counts/batch_id=*"
-    )
-    latest = Window.partitionBy("day", "review_score").orderBy(F.desc("batch_id"))
-    return rows.withColumn("__rn", F.row_number().over(latest)).where("__rn = 1").select("day", "review_score", "reviews")
+    run_updates(counts, out, "counts")
+    schema = "day date, review_score int, reviews bigint"
+    return latest_rows(spark, f"{out}/counts", schema, "day", "review_score")
 
 
 def _reference_sql() -> str:
