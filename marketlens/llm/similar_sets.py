@@ -155,12 +155,15 @@ def text_sets(docs: DataFrame, by_line: bool = False, lower: bool = False, perce
     def describe(table: pa.Table, replies: pa.Table) -> pa.Table:
         sets = Sets(table, by_line, lower, percent)
         keys, owner = sets.rarest(lookup.answered(replies, np.uint16))
-        tokens: list = [None] * len(sets.rows)
-        whole: list = [None] * len(sets.rows)
-        able, starts = np.unique(owner, return_index=True)
-        for i, own in zip(able.tolist(), np.split(keys.view(np.int64), starts[1:])):
-            tokens[i] = own
-            whole[i] = sets.found[sets.firsts[i] : sets.firsts[i + 1]].tobytes()
+        counts = np.bincount(owner, minlength=len(sets.rows))
+        able = counts > 0
+        tokens = pa.ListArray.from_arrays(
+            pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(keys.view(np.int64)), mask=pa.array(~able)
+        )
+        ends = 8 * np.concatenate([[0], np.cumsum(np.where(able, sets.sizes, 0))]).astype(np.int32)
+        members = sets.found[np.repeat(able, sets.sizes)]
+        buffers = [pa.py_buffer(x) for x in (np.packbits(able, bitorder="little"), ends, members)]
+        whole = pa.Array.from_buffers(pa.binary(), len(able), buffers)
         kept = np.flatnonzero(sets.sizes > 0) if by_line else np.arange(len(sets.rows))
         out = pa.table(
             {
@@ -169,8 +172,8 @@ def text_sets(docs: DataFrame, by_line: bool = False, lower: bool = False, perce
                 "line": sets.line.astype(np.int32),
                 "size": sets.sizes.astype(np.int32),
                 "item": sets.item,
-                "tokens": pa.array(tokens, pa.list_(pa.int64())),
-                "members": pa.array(whole, pa.binary()),
+                "tokens": tokens,
+                "members": whole,
             }
         )
         return out.take(pa.array(kept))

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from marketlens.llm.words import Words
+from marketlens.llm.words import Words, ranges
 
 _KNOWN_WORDS = 1 << 21
 _TOGETHER = 100
@@ -28,12 +28,6 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions ``start, start + 1, ...`` of all spans in a row."""
-    ends = np.cumsum(lengths)
-    return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
-
-
 class TokenIds:
     """Encodes texts and remembers about two million distinct words."""
 
