@@ -182,12 +182,13 @@ def text_sets(docs: DataFrame, by_line: bool = False, lower: bool = False, perce
 
 
 def compared(
-    sets: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str, block: int = 4096
+    sets: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str, block: int = 4096, together: bool = False
 ) -> DataFrame:
     """Run ``compare`` on the sets of each cluster (item, size, tokens, members and any other columns).
 
     ``sets`` has one row per item. A cluster of more than ``block`` sets is dealt into blocks,
-    and every pair of blocks is compared.
+    and every pair of blocks is compared. With ``together``, ``compare`` gets many small clusters at once, about a
+    block of sets; as clusters have no keys in common, it must only compare sets that share one.
     """
     tokens = sets.select("item", F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.min("item").alias("a"), F.max("item").alias("last")).where("a < last")
@@ -201,4 +202,10 @@ def compared(
     placed = placed.select(
         F.col("node").alias("item"), "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
     )
+    if together:
+        bins = F.lit(-(-clusters.count() // block) or 1)
+        placed = placed.select(
+            "item", F.when(F.col("low") == F.col("high"), F.pmod(F.xxhash64("root"), bins)).otherwise(F.col("root")).alias("root"),
+            "low", "high",
+        )
     return sets.join(placed, "item").groupBy("root", "low", "high").applyInArrow(compare, schema)
