@@ -36,17 +36,18 @@ def drop_missing(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.dropna(subset=present) if present else df
 
 
-def impute_median(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+def impute_median(df: DataFrame, columns: Iterable[str], times: str | None = None) -> DataFrame:
     """Fill NULLs with the column's exact median (linear interpolation).
 
     Medians come from one aggregate over ``df`` and are attached as a
     broadcast one-row table, so the fill is a plain projection. Filled
-    columns become double, as a median of integers need not be whole.
+    columns become double, as a median of integers need not be whole. ``times`` names
+    a column that says how many equal rows a row stands for.
     """
     present = [c for c in columns if c in df.columns]
     if not present:
         return df
-    medians = exact_percentiles_row(df, {f"__median_{c}": (c, 0.5) for c in present})
+    medians = exact_percentiles_row(df, {f"__median_{c}": (c, 0.5) for c in present}, times)
     out = df.crossJoin(F.broadcast(medians))
     out = out.withColumns({c: F.coalesce(F.col(c).cast("double"), F.col(f"__median_{c}")) for c in present})
     return out.drop(*[f"__median_{c}" for c in present])

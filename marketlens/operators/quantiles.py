@@ -28,18 +28,20 @@ _BUCKETS = 4096
 _DIVISIONS = 2
 
 
-def exact_quantiles(df: DataFrame, value: str | Column, qs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, value: str | Column, qs: Sequence[float], by: Sequence[str] = (), times: str | None = None
+) -> DataFrame:
     """Exact quantiles of ``value`` per group: ``*by, n, quantiles`` (array aligned with ``qs``).
 
-    NULL values are ignored. A group without values has no row; without
+    NULL values are ignored. ``times`` names a column that says how many equal rows a row stands for. A group without values has no row; without
     ``by`` there is always one row, with NULL quantiles if there are no values.
     """
     x = (F.col(value) if isinstance(value, str) else value).cast("double")
     keys = list(by) or ["__all"]
     named = [F.col(c) for c in by] or [F.lit(0).alias("__all")]
-    values = df.select(*named, x.alias("__x")).where("__x IS NOT NULL")
+    values = df.select(*named, x.alias("__x"), (F.col(times) if times else F.lit(1)).alias("__each")).where("__x IS NOT NULL")
     # Written once, as each division reads the counts again.
-    counts = materialize(values.groupBy(*keys, "__x").agg(F.count("*").alias("__times")), "value-counts")
+    counts = materialize(values.groupBy(*keys, "__x").agg(F.sum("__each").alias("__times")), "value-counts")
     totals = counts.groupBy(*keys).agg(F.sum("__times").alias("__n"), F.min("__x").alias("__lo"), F.max("__x").alias("__hi"))
 
     positions = [F.lit(float(q)) * (F.col("__n") - 1) for q in qs]
@@ -78,18 +80,19 @@ def exact_quantiles(df: DataFrame, value: str | Column, qs: Sequence[float], by:
     return out.select(*by, F.col("__n").cast("bigint").alias("n"), F.array(*quantiles).alias("quantiles"))
 
 
-def exact_percentiles_row(df: DataFrame, spec: Mapping[str, tuple[str, float]]) -> DataFrame:
+def exact_percentiles_row(df: DataFrame, spec: Mapping[str, tuple[str, float]], times: str | None = None) -> DataFrame:
     """One row with ``alias -> exact percentile of column at q`` for each entry.
 
     All columns are handled in one computation: they are
-    unpivoted to ``(column, value)`` and grouped by column.
+    unpivoted to ``(column, value)`` and grouped by column. ``times`` is as in :func:`exact_quantiles`.
     """
     columns = sorted({c for c, _ in spec.values()})
     qs = sorted({float(q) for _, q in spec.values()})
     long = df.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("__c"), F.col(c).cast("double").alias("__v")) for c in columns]))
+        *([times] if times else []),
+        F.inline(F.array(*[F.struct(F.lit(c).alias("__c"), F.col(c).cast("double").alias("__v")) for c in columns])),
     )
-    per_col = exact_quantiles(long, "__v", qs, by=["__c"])
+    per_col = exact_quantiles(long, "__v", qs, by=["__c"], times=times)
     pivot = per_col.agg(*[F.max(F.when(F.col("__c") == c, F.col("quantiles"))).alias(f"__q_{i}") for i, c in enumerate(columns)])
     outs = [F.col(f"__q_{columns.index(c)}")[qs.index(float(q))].alias(alias) for alias, (c, q) in spec.items()]
     return pivot.select(*outs)

@@ -12,13 +12,13 @@ Plan shape (what Spark runs):
 2. Item side: items -> product -> seller -> category lookup (broadcast).
 3. Both sides, the per-order payment summary and the reviews are joined on
    ``order_id``; these joins share one hash partitioning by order.
-4. Rows without a delivery date or a price are dropped; the joined rows are
-   written once as a table in the shared work folder, because the medians
-   and the rest of the plan both read them.
-5. Medians fill product gaps, exact duplicates are removed (the result is
-   written once more: the percentiles and the row-level plan both read it)
-   and price and freight are clamped to their 1st/99th percentiles. Scalars
-   travel as broadcast one-row tables, never through the driver.
+4. Rows without a delivery date or a price are dropped, and equal rows become
+   one with their number. As the joins have put each order into one partition, that takes
+   no further shuffle. The result is written once as a table in the shared work
+   folder, because medians, percentiles and the rest of the plan all read it.
+5. Medians over all joined rows fill product gaps, and price and freight are clamped
+   to the 1st/99th percentiles of the distinct rows. Scalars travel as
+   broadcast one-row tables, never through the driver.
 6. Per-order totals and per-buyer figures come from one order-grain table
    (a partially aggregated ``groupBy(order_id)``) and are joined back in a
    single join on ``order_id``: the fact-sized rows are shuffled once, by
@@ -202,16 +202,14 @@ def build_fact_stages(tables: dict[str, DataFrame], checkpoint: bool = True) ->
 
     Raw repeats are kept up to the exact-duplicate removal, so repeated
     geolocation and payment rows weigh the centroids and payment totals, and
-    the medians are taken over the joined rows before dedup.
+    the medians are taken over the joined rows before dedup. A product has one row.
     """
     joined = join_raw_tables(tables)
     kept = drop_missing(joined, ["order_delivered_customer_date", "price"])
+    rows = impute_constant(kept, CONSTANT_FILLS).groupBy(*JOINED_COLUMNS).agg(F.count("*").alias("__copies"))
     if checkpoint:
-        kept = materialize(kept, "fact-joined")
-    imputed = impute_constant(impute_median(kept, MEDIAN_FILLED), CONSTANT_FILLS)
-    deduped = imputed.distinct()
-    if checkpoint:
-        deduped = materialize(deduped, "fact-deduplicated")
+        rows = materialize(rows, "fact-joined")
+    deduped = impute_median(rows, MEDIAN_FILLED, "__copies").drop("__copies")
     clamped = clamp_to_percentiles(deduped)
     enriched = add_delay(add_delivery_time(add_order_value(clamped)))
     enriched = add_order_and_buyer_totals(enriched)
