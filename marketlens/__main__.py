@@ -15,13 +15,13 @@ import sys
 
 from marketlens.plans import (
     analyses, baskets, churn_model, drilldown, fact_jobs, kpis, marts, order_grain, orders, price_changes, profiles,
-    review_terms, rivals, sellers, statistics, transit,
+    review_risk, review_terms, rivals, sellers, statistics, transit,
 )
 from marketlens.streaming import active_periods, monthly_trend, orders_ingest, payment_matching, review_scores
 
 JOB_MODULES = (
     analyses, baskets, churn_model, drilldown, fact_jobs, kpis, marts, order_grain, orders, price_changes, profiles,
-    review_terms, rivals, sellers, statistics, transit, active_periods, monthly_trend, orders_ingest, payment_matching,
+    review_risk, review_terms, rivals, sellers, statistics, transit, active_periods, monthly_trend, orders_ingest, payment_matching,
     review_scores,
 )
 

@@ -86,9 +86,16 @@ def fit_churn(buyers: DataFrame) -> PipelineModel:
 
 
 def churn_prediction_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Probability that each buyer does not order again within 180 days; saves the trained model."""
+    """Probability that each buyer does not order again within 180 days; saves the trained model.
+
+    If there is no buyer to learn from, every probability is 0.5 and no model is saved.
+    """
     fact = load_fact(spark, data_dir)
     training = materialize(buyers_at(fact, 2 * HORIZON_DAYS), "churn-training")
+    if training.isEmpty():
+        return buyers_at(fact, HORIZON_DAYS).select(
+            "customer_unique_id", "total_orders", "churned", F.lit(0.5).alias("churn_probability")
+        )
     model = fit_churn(training)
     release(training)
     model.write().overwrite().save(model_path or default_output(spark, data_dir, "churn_model"))
