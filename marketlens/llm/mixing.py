@@ -3,8 +3,8 @@
 Documents are packed, source by source, into blocks of a fixed number of
 words. The mix is a row of output slots, one block each, grouped into shards.
 The sources' shares of a shard are a multinomial draw under the condition that
-each source's total over all shards meets its target: a pseudorandom
-permutation scatters the slots of all sources over the shards. Another
+each source's total over all shards meets its target: the slots of all sources
+are put in a seeded random order, and each shard takes the next ones. A
 permutation per source maps its slots to its blocks, so that each block is
 used once before any is used again, and slots and blocks meet in a join on
 the block's index.
@@ -31,6 +31,31 @@ def _scattered(index: Column, size: Column, shift: Column) -> Column:
     return F.pmod(F.pmod(product, size.cast("decimal(18,0)")).cast("long") + F.pmod(shift, size), size)
 
 
+def drawn_slots(counts: DataFrame, slots_per_task: int = _BUCKETS) -> DataFrame:
+    """The slots of the mix (source_no, block, slot) in random order, for sources with ``slots`` and ``blocks``.
+
+    Slots are ordered by a hash. Ranges of the hash are numbered one by one, each after those before it, so
+    that no task sorts more than about ``slots_per_task``. The same counts give the same order.
+    """
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = counts.withColumn("ranges", F.ceil(F.sum("slots").over(Window.partitionBy()) / slots_per_task))
+    runs = counts.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / slots_per_task))))
+    last = F.least((F.col("run") + 1) * slots_per_task, F.col("slots")) - 1
+    # With a stated number of partitions, the few runs stay apart and their slots are made by many tasks.
+    slots = runs.repartition(tasks, "source_no", "run").withColumn("index", F.explode(F.sequence(F.col("run") * slots_per_task, last)))
+    drawn = F.xxhash64("index", "source_no")
+    slots = slots.withColumn("drawn", drawn).withColumn(
+        "range", F.least(F.floor((F.col("drawn") / 2.0**64 + 0.5) * F.col("ranges")), F.col("ranges") - 1)
+    )
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = slots.groupBy("range").agg(F.count("*").alias("n"))
+    sizes = sizes.select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy("drawn", "source_no", "index")) - 1
+    block = _scattered(F.pmod("index", "blocks"), F.col("blocks"), F.xxhash64("source_no"))
+    slots = slots.select("source_no", block.alias("block"), "range", place.alias("place"))
+    return slots.join(sizes, "range").select("source_no", "block", (F.col("offset") + F.col("place")).alias("slot"))
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, repeats: float) -> DataFrame:
     """The words to take from each source (source, source_size), one row each.
 
@@ -108,19 +133,7 @@ class Mix:
         # Slots: as many per source as meet its target at the mean length of its blocks.
         counts = blocks.groupBy("source_no").agg(F.sum("blocks").alias("blocks")).join(targets, "source_no")
         counts = counts.withColumn("slots", F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long"))
-        before = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
-        counts = counts.select(
-            "source_no", "blocks", "slots",
-            F.coalesce(F.sum("slots").over(before), F.lit(0)).alias("offset"),
-            F.sum("slots").over(Window.partitionBy()).alias("all_slots"),
-        ).where("slots > 0")
-        runs = counts.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / _BUCKETS))))
-        runs = runs.repartition("source_no", "run")
-        last = F.least((F.col("run") + 1) * _BUCKETS, F.col("slots")) - 1
-        slots = runs.withColumn("index", F.explode(F.sequence(F.col("run") * _BUCKETS, last)))
-        place = _scattered(F.col("offset") + F.col("index"), F.col("all_slots"), F.lit(0))
-        block = _scattered(F.pmod("index", "blocks"), F.col("blocks"), F.xxhash64("source_no"))
-        slots = slots.select("source_no", block.alias("block"), place.alias("slot"))
+        slots = drawn_slots(counts.where("slots > 0").select("source_no", "blocks", "slots"))
         self.docs = rows.withColumnRenamed("_size", "size")
         # Spark would judge the slots by the few rows that they are made from, and broadcast them.
         self.pieces = slots.hint("merge").join(packed, ["source_no", "block"]).select(

@@ -168,6 +168,23 @@ def test_mix_meets_targets_and_repeats(make_docs):
     assert all(r.text in " ".join(split(texts[r.doc_id])) for r in pieces)
 
 
+@pytest.mark.parametrize("slots", [4095, 4096, 15_100])
+def test_each_shard_is_a_draw_from_all_sources(spark, slots):
+    shares = [0.1, 0.25, 0.4, 0.25]
+    counts = [(i, 100, round(slots * x)) for i, x in enumerate(shares)]
+    table = spark.createDataFrame(counts, "source_no int, blocks long, slots long")
+    rows = mixing.drawn_slots(table, slots_per_task=1000).toPandas()
+    assert sorted(rows.slot) == list(range(sum(n for _, _, n in counts)))
+    for number, blocks, n in counts:
+        used = rows.block[rows.source_no == number].value_counts()
+        assert used.sum() == n and used.max() - used.reindex(range(blocks), fill_value=0).min() <= 1
+    for _, shard in rows.groupby(rows.slot // 1024):
+        spread = [abs((shard.source_no == i).sum() - len(shard) * x) / np.sqrt(len(shard) * x * (1 - x)) for i, x in enumerate(shares)]
+        assert max(spread) < 4.5
+    again = mixing.drawn_slots(table, slots_per_task=1000).toPandas()
+    assert sorted(again.to_numpy().tolist()) == sorted(rows.to_numpy().tolist())
+
+
 def test_language_model_matches_a_plain_count(make_docs):
     texts = ["the cat sat", "the cat ran", "The dog", None, "unseen words"]
     docs = make_docs(texts)
