@@ -53,7 +53,8 @@ def drawn_slots(counts: DataFrame, slots_per_task: int = _BUCKETS) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("range").orderBy("drawn", "source_no", "index")) - 1
     block = _scattered(F.pmod("index", "blocks"), F.col("blocks"), F.xxhash64("source_no"))
     slots = slots.select("source_no", block.alias("block"), "range", place.alias("place"))
-    return slots.join(sizes, "range").select("source_no", "block", (F.col("offset") + F.col("place")).alias("slot"))
+    # Spark would judge the slots by the few rows that they are made from, and broadcast them.
+    return slots.hint("merge").join(sizes, "range").select("source_no", "block", (F.col("offset") + F.col("place")).alias("slot"))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, repeats: float) -> DataFrame:
@@ -135,7 +136,6 @@ class Mix:
         counts = counts.withColumn("slots", F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long"))
         slots = drawn_slots(counts.where("slots > 0").select("source_no", "blocks", "slots"))
         self.docs = rows.withColumnRenamed("_size", "size")
-        # Spark would judge the slots by the few rows that they are made from, and broadcast them.
         self.pieces = slots.hint("merge").join(packed, ["source_no", "block"]).select(
             F.floor(F.col("slot") / shard_blocks).alias("shard"), "slot", "_row", "first_word", "words"
         )
