@@ -1,15 +1,16 @@
 """Score texts with a weighted backoff automaton learnt from the corpus.
 
-The model is a smoothed bigram model written as an automaton. Each word that
-occurs in the training texts is a state (as is the beginning of a text), each
-bigram an arc with a weight, and each state has a failure arc to the root,
-whose arcs are the single words. A text is read once from left to right: the
-automaton takes the arc of the next word if the state has it, else the
-failure arc and the root's arc, and the logarithms of the weights add up.
-
-Weights interpolate with the root, as under a Dirichlet prior of strength
-``prior``: an arc ``v -> w`` weighs ``(c(vw) + prior * P(w)) / (c(v) + prior)``
-and a failure arc ``prior / (c(v) + prior)``, so each state's weights add up to 1.
+The model is a smoothed trigram model written as an automaton. Its states are
+the root, the single words of the training texts (and the beginning of a text), and their
+bigrams. An arc leads from a state to the one that the next word makes: single words leave
+the root, bigrams the one-word states and trigrams the two-word states. Each state also has a failure arc to the state
+without its first word. A text is read once from left to right: the automaton
+takes the next word's arc if the state has one, else the failure arc, after which it tries again.
+The logarithms of the weights on the way add up.
+
+Weights interpolate with the shorter state, as under a Dirichlet prior of strength
+``prior``: an arc ``uv -> w`` weighs ``(c(uvw) + prior * P(w|v)) / (c(uv) + prior)``
+and a failure arc ``prior / (c(uv) + prior)``, so each state's weights add up to 1.
 
 The automaton of the whole corpus is never held in one place. Each chunk of
 documents gets the counts of exactly those states and arcs that its texts can
@@ -28,37 +29,92 @@ from marketlens.llm.samples import remainder
 from marketlens.llm.words import Words, mixed
 
 END, BEGIN = np.uint64(0x452821E638D01376), np.uint64(0x13198A2E03707344)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
 
 
 class Paths:
-    """The states and arcs that the texts of one chunk can visit, as sorted distinct keys."""
+    """The states and arcs that the texts of one chunk can visit, as sorted distinct keys.
+
+    ``word``, ``pair`` and ``triple`` are the places among ``keys`` of the last one, two and three tokens at each
+    token, and ``before`` that of the one-word state before it. A text's first token has no triple.
+    """
 
     def __init__(self, column: pa.Array):
         words = Words(column, lower=True)
         self.lengths = words.counts + 1
-        self.lasts = np.cumsum(self.lengths) - 1
+        self.firsts = np.cumsum(self.lengths) - self.lengths
         tokens = np.full(int(self.lengths.sum()), END, dtype=np.uint64)
         tokens[np.arange(len(words.hashes)) + words.rows()] = words.hashes
-        before = np.concatenate([[BEGIN], tokens[:-1]]).astype(np.uint64)
-        before[self.lasts[:-1] + 1] = BEGIN
-        even, odd = ~np.uint64(1), np.uint64(1)
-        self.word, self.state = tokens & even, np.where(before == BEGIN, before | odd, before & even)
-        self.arc = mixed(before * np.uint64(0x9E3779B97F4A7C15) + tokens) | odd
-        self.keys = np.unique(np.concatenate([self.word, self.arc, np.array([BEGIN | odd], dtype=np.uint64)]))
+        # Keys of single tokens are even; those of the beginning, pairs and triples are odd.
+        odd = np.uint64(1)
+        word, begin = tokens & ~odd, BEGIN | odd
+        before = np.roll(word, 1)
+        before[self.firsts] = begin
+        pair = mixed(before * _STEP + tokens) | odd
+        triple = mixed(np.roll(pair, 1) * _STEP + tokens) | odd
+        self.later = np.ones(len(tokens), dtype=bool)
+        self.later[self.firsts] = False
+        self.keys = np.unique(np.concatenate([word, pair, triple[self.later], np.array([begin], dtype=np.uint64)]))
+        triple[self.firsts] = begin
+        self.word, self.before, self.pair, self.triple = (np.searchsorted(self.keys, x) for x in (word, before, pair, triple))
+        self.begin = int(np.searchsorted(self.keys, begin))
 
     def counts(self, train: np.ndarray) -> np.ndarray:
-        """Occurrences of each key in the training texts of the chunk."""
+        """Occurrences of each key in the training texts of the chunk; for the beginning, the number of these texts."""
         used = np.repeat(train, self.lengths)
-        out = np.zeros(len(self.keys), dtype=np.uint32)
-        for kind in (self.word, self.arc):
-            out += np.bincount(np.searchsorted(self.keys, kind[used]), minlength=len(out)).astype(np.uint32)
-        out[np.searchsorted(self.keys, BEGIN | np.uint64(1))] += np.uint32(train.sum())
+        visited = np.concatenate([self.word[used], self.pair[used], self.triple[used & self.later]])
+        out = np.bincount(visited, minlength=len(self.keys)).astype(np.uint32)
+        out[self.begin] = train.sum()
         return out
 
 
+class Automaton:
+    """States and weighted arcs for the paths of one chunk; a state's number is its key's place, the root's is -1.
+
+    ``seen`` has the training count of each key and ``root`` the probability of the single word at each token.
+    """
+
+    def __init__(self, paths: Paths, seen: np.ndarray, root: np.ndarray, prior: float):
+        self.paths, size = paths, len(paths.keys)
+        previous = np.roll(paths.pair, 1)
+        one = (seen[paths.pair] + prior * root) / (seen[paths.before] + prior)
+        two = (seen[paths.triple] + prior * one) / (seen[previous] + prior)
+        self.fail = np.full(size, -1)
+        self.fail[paths.pair] = paths.word
+        self.fail_weight = np.log10(prior / (seen + prior)).tolist()
+        self.fail = self.fail.tolist()
+        self.arcs: dict[int, tuple[float, int]] = {}
+        everywhere = np.ones(len(root), dtype=bool)
+        for key, source, target, weight, there in (
+            (paths.word, np.full(len(root), -1), paths.word, root, everywhere),
+            (paths.pair, paths.before, paths.pair, one, seen[paths.pair] > 0),
+            (paths.triple, previous, paths.pair, two, paths.later & (seen[paths.triple] > 0)),
+        ):
+            places = np.flatnonzero(there)
+            places = places[np.unique(key[places], return_index=True)[1]]
+            names = source[places] * size + paths.word[places]
+            self.arcs.update(zip(names.tolist(), zip(np.log10(weight[places]).tolist(), target[places].tolist())))
+
+    def scores(self) -> np.ndarray:
+        """Log10 probability of each text, by one walk over its tokens."""
+        arcs, fail, fail_weight, size = self.arcs, self.fail, self.fail_weight, len(self.fail)
+        words, out, start = self.paths.word.tolist(), [], 0
+        for length in self.paths.lengths.tolist():
+            state, total = self.paths.begin, 0.0
+            for word in words[start : start + length]:
+                while (arc := arcs.get(state * size + word)) is None:
+                    total += fail_weight[state]
+                    state = fail[state]
+                total += arc[0]
+                state = arc[1]
+            out.append(total)
+            start += length
+        return np.array(out)
+
+
 def score_texts(docs: DataFrame, train: Column, prior: float = 200.0, smoothing: float = 0.1) -> DataFrame:
     """Log10 probability of every text of ``docs`` (doc_id, text), learnt from the rows where ``train`` holds.
 
@@ -86,26 +142,24 @@ def score_texts(docs: DataFrame, train: Column, prior: float = 200.0, smoothing:
         return pa.table({"tokens": [int(seen[known].sum())], "types": [len(np.unique(keys[known]))]})
 
     asked = dealt.groupBy("chunk").applyInArrow(ask, lookup.ASKED)
-    sizes = asked.groupBy("shard").applyInArrow(size, "tokens long, types long")
+    sizes = lookup.delivered(asked, chunks).groupBy("shard").applyInArrow(size, "tokens long, types long")
     sizes = sizes.agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types"))
-    replies = lookup.answers(asked, total, np.uint32).crossJoin(F.broadcast(sizes))
+    replies = lookup.answers(asked, total, np.uint32, chunks).crossJoin(F.broadcast(sizes))
 
     def walk(table: pa.Table, replies: pa.Table) -> pa.Table:
         paths, seen = Paths(table["text"]), lookup.answered(replies, np.uint64).astype(np.float64)
         n, types = replies["tokens"][0].as_py(), replies["types"][0].as_py()
-        word, state, arc = (seen[np.searchsorted(paths.keys, x)] for x in (paths.word, paths.state, paths.arc))
+        word = seen[paths.word]
         root = (word + smoothing) / (n + smoothing * (types + 1))
-        weight = (arc + prior * root) / (state + prior)
-        firsts = paths.lasts - paths.lengths + 1
         return pa.table(
             {
                 "doc_id": table["doc_id"],
                 "held_out": pa.array(~table["train"].to_numpy().astype(bool)),
                 "n_tokens": paths.lengths.astype(np.int64),
-                "n_known": np.add.reduceat(word > 0, firsts, dtype=np.int64),
+                "n_known": np.add.reduceat(word > 0, paths.firsts, dtype=np.int64),
                 "train_tokens": np.full(len(table), n, dtype=np.int64),
-                "base_score": np.add.reduceat(np.log10(root), firsts),
-                "score": np.add.reduceat(np.log10(weight), firsts),
+                "base_score": np.add.reduceat(np.log10(root), paths.firsts),
+                "score": Automaton(paths, seen, root, prior).scores(),
             }
         )
 

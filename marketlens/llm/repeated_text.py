@@ -78,7 +78,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         several[group[flags & 2 > 0]] = True
         return (block & several)[group].astype(np.uint8)
 
-    hits = lookup.answers(dealt.groupBy("chunk").applyInArrow(probe, lookup.ASKED), hit, np.uint8)
+    hits = lookup.answers(dealt.groupBy("chunk").applyInArrow(probe, lookup.ASKED), hit, np.uint8, chunks)
 
     def extend(table: pa.Table, hits: pa.Table) -> pa.Table:
         texts = _Texts(table, length) if len(table) else None
@@ -94,7 +94,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         return first[group]
 
     asked = dealt.groupBy("chunk").cogroup(hits.groupBy("chunk")).applyInArrow(extend, lookup.ASKED)
-    firsts = lookup.answers(asked, earliest, np.int64)
+    firsts = lookup.answers(asked, earliest, np.int64, chunks)
     replies = hits.withColumn("full", F.lit(False)).union(firsts.withColumn("full", F.lit(True)))
 
     def remove(table: pa.Table, replies: pa.Table) -> pa.Table:

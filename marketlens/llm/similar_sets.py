@@ -150,7 +150,7 @@ def text_sets(docs: DataFrame, by_line: bool = False, lower: bool = False, perce
     def total(group: np.ndarray, times: np.ndarray) -> np.ndarray:
         return np.minimum(np.bincount(group, weights=times), 65535).astype(np.uint16)[group]
 
-    replies = lookup.answers(dealt.groupBy("chunk").applyInArrow(ask, lookup.ASKED), total, np.uint16)
+    replies = lookup.answers(dealt.groupBy("chunk").applyInArrow(ask, lookup.ASKED), total, np.uint16, chunks)
 
     def describe(table: pa.Table, replies: pa.Table) -> pa.Table:
         sets = Sets(table, by_line, lower, percent)

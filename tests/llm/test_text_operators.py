@@ -186,19 +186,26 @@ def test_each_shard_is_a_draw_from_all_sources(spark, slots):
 
 
 def test_language_model_matches_a_plain_count(make_docs):
-    texts = ["the cat sat", "the cat ran", "The dog", None, "unseen words"]
+    texts = ["the cat sat on the cat", "the cat ran", "The dog", "", "the cat sat", None, "unseen words the cat", "a the cat ran on"]
     docs = make_docs(texts)
-    rows = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") < 3, prior=2.0).collect()}
-    tokens = [[*split((t or "").lower()), "</s>"] for t in texts]
-    train = [w for t in tokens[:3] for w in t]
-    pairs = [p for t in tokens[:3] for p in zip(["<s>", *t], t)]
-    heads = [a for a, _ in pairs]
-    for i, text in enumerate(tokens):
-        root = [(train.count(w) + 0.1) / (len(train) + 0.1 * (len(set(train)) + 1)) for w in text]
-        full = [(pairs.count(p) + 2 * r) / (heads.count(p[0]) + 2) for p, r in zip(zip(["<s>", *text], text), root)]
-        assert rows[i].base_score == pytest.approx(sum(np.log10(root)))
-        assert rows[i].score == pytest.approx(sum(np.log10(full)))
-        assert (rows[i].n_tokens, rows[i].n_known) == (len(text), sum(w in train for w in text))
+    rows = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") < 4, prior=2.0).collect()}
+    tokens = [["<s>", *split((t or "").lower()), "</s>"] for t in texts]
+    grams = defaultdict(int)
+    for t in tokens[:4]:
+        for n in (1, 2, 3):
+            for i in range(len(t) - n + 1):
+                grams[tuple(t[i : i + n])] += 1
+    train = [w for t in tokens[:4] for w in t[1:]]
+
+    def probability(history, word):
+        if not history:
+            return (train.count(word) + 0.1) / (len(train) + 0.1 * (len(set(train)) + 1))
+        return (grams[(*history, word)] + 2 * probability(history[1:], word)) / (grams[history] + 2)
+
+    for i, t in enumerate(tokens):
+        assert rows[i].base_score == pytest.approx(sum(np.log10(probability((), w)) for w in t[1:]))
+        assert rows[i].score == pytest.approx(sum(np.log10(probability(tuple(t[max(0, k - 2) : k]), t[k])) for k in range(1, len(t))))
+        assert (rows[i].n_tokens, rows[i].n_known) == (len(t) - 1, sum(w in train for w in t[1:]))
 
 
 def test_quality_statistics_match_brute_force(make_docs, odd_texts):
