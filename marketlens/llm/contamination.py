@@ -25,27 +25,48 @@ MATCHES = "item_id long, item_words int, covered_words int, longest int"
 
 
 def tiles(item: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, int, int]]:
-    """Non-overlapping common runs of two word sequences, longest first: place in each, and length."""
+    """Non-overlapping common runs of two word sequences, longest first: place in each, and length.
+
+    A free common run has free common runs of every smaller length, so the longest length is found by bisection.
+    """
     free_item, free_text, out = np.ones(len(item), dtype=bool), np.ones(len(text), dtype=bool), []
-    size = min(len(item), len(text))
-    while size >= least:
-        found, at = windows(item, np.array([0, len(item)]), size)
-        there, place = windows(text, np.array([0, len(text)]), size)
-        same = np.isin(there, found)
+
+    def common(size: int) -> tuple[list[tuple[int, int]], dict[int, list[int]]]:
+        """Free runs of the item that the text has too, with their hashes, and the text's places of each hash."""
+        (found, at), (there, place) = (_free_windows(x, f, size) for x, f in ((item, free_item), (text, free_text)))
+        mine, same = np.isin(found, there), np.isin(there, found)
         places: dict[int, list[int]] = {}
         for h, p in zip(there[same].tolist(), place[same].tolist()):
             places.setdefault(h, []).append(p)
-        for h, a in zip(found.tolist(), at.tolist()):
-            if free_item[a : a + size].all():
-                b = next((p for p in places.get(h, ()) if free_text[p : p + size].all()), None)
+        return list(zip(found[mine].tolist(), at[mine].tolist())), places
+
+    most = min(len(item), len(text))
+    while most >= least:
+        low, high = least - 1, most
+        while low < high:
+            size = (low + high + 1) // 2
+            low, high = (size, high) if common(size)[0] else (low, size - 1)
+        if low < least:
+            break
+        runs, places = common(low)
+        for h, a in runs:
+            if free_item[a : a + low].all():
+                b = next((p for p in places[h] if free_text[p : p + low].all()), None)
                 if b is not None:
-                    free_item[a : a + size] = free_text[b : b + size] = False
-                    out.append((a, b, size))
-        left = int(free_item.sum())
-        size = min(size - 1, left)
+                    free_item[a : a + low] = free_text[b : b + low] = False
+                    out.append((a, b, low))
+        most = low - 1
     return out
 
 
+def _free_windows(words: np.ndarray, free: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and place of each run of ``size`` words that are all free."""
+    found, at = windows(words, np.array([0, len(words)]), size)
+    taken = np.concatenate([[0], np.cumsum(~free)])
+    whole = taken[at + size] == taken[at]
+    return found[whole], at[whole]
+
+
 class Benchmark:
     """The seeds of some items, and which item and place each belongs to."""
 

@@ -9,8 +9,9 @@ takes the next word's arc if the state has one, else the failure arc, after whic
 The logarithms of the weights on the way add up.
 
 Weights interpolate with the shorter state, as under a Dirichlet prior of strength
-``prior``: an arc ``uv -> w`` weighs ``(c(uvw) + prior * P(w|v)) / (c(uv) + prior)``
-and a failure arc ``prior / (c(uv) + prior)``, so each state's weights add up to 1.
+``d``: an arc ``uv -> w`` weighs ``(c(uvw) + d * P(w|v)) / (c(uv) + d)``
+and a failure arc ``d / (c(uv) + d)``, so each state's weights add up to 1. One-word and two-word
+states have a strength each: many words can follow one word by chance, but few follow two.
 
 The automaton of the whole corpus is never held in one place. Each chunk of
 documents gets the counts of exactly those states and arcs that its texts can
@@ -77,15 +78,14 @@ class Automaton:
     ``seen`` has the training count of each key and ``root`` the probability of the single word at each token.
     """
 
-    def __init__(self, paths: Paths, seen: np.ndarray, root: np.ndarray, prior: float):
+    def __init__(self, paths: Paths, seen: np.ndarray, root: np.ndarray, priors: tuple[float, float]):
         self.paths, size = paths, len(paths.keys)
         previous = np.roll(paths.pair, 1)
-        one = (seen[paths.pair] + prior * root) / (seen[paths.before] + prior)
-        two = (seen[paths.triple] + prior * one) / (seen[previous] + prior)
-        self.fail = np.full(size, -1)
-        self.fail[paths.pair] = paths.word
-        self.fail_weight = np.log10(prior / (seen + prior)).tolist()
-        self.fail = self.fail.tolist()
+        one = (seen[paths.pair] + priors[0] * root) / (seen[paths.before] + priors[0])
+        two = (seen[paths.triple] + priors[1] * one) / (seen[previous] + priors[1])
+        fail, prior = np.full(size, -1), np.full(size, priors[0])
+        fail[paths.pair], prior[paths.pair] = paths.word, priors[1]
+        self.fail, self.fail_weight = fail.tolist(), np.log10(prior / (seen + prior)).tolist()
         self.arcs: dict[int, tuple[float, int]] = {}
         everywhere = np.ones(len(root), dtype=bool)
         for key, source, target, weight, there in (
@@ -115,7 +115,7 @@ class Automaton:
         return np.array(out)
 
 
-def score_texts(docs: DataFrame, train: Column, prior: float = 200.0, smoothing: float = 0.1) -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, priors: tuple[float, float] = (200.0, 3.0), smoothing: float = 0.1) -> DataFrame:
     """Log10 probability of every text of ``docs`` (doc_id, text), learnt from the rows where ``train`` holds.
 
     Words are lower-cased in A-Z; each text ends with one end token. Returns per
@@ -159,7 +159,7 @@ def score_texts(docs: DataFrame, train: Column, prior: float = 200.0, smoothing:
                 "n_known": np.add.reduceat(word > 0, paths.firsts, dtype=np.int64),
                 "train_tokens": np.full(len(table), n, dtype=np.int64),
                 "base_score": np.add.reduceat(np.log10(root), paths.firsts),
-                "score": Automaton(paths, seen, root, prior).scores(),
+                "score": Automaton(paths, seen, root, priors).scores(),
             }
         )
 

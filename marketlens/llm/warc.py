@@ -120,11 +120,11 @@ def _schema() -> pa.Schema:
     return pa.schema([(n, kinds[k]) for n, k in (x.split() for x in INDEX.split(", "))])
 
 
-def read_records(selected: DataFrame, gap: int = 64 << 10, most: int = 8 << 20) -> DataFrame:
+def read_records(selected: DataFrame, gap: int = 64 << 10, most: int = 8 << 20, task_bytes: int = 64 << 20) -> DataFrame:
     """Records of the ``selected`` index rows, as page_id, url, record_type, refers_to, payload_digest and payload.
 
     Ranges of one file that lie within ``gap`` bytes are read together, up to
-    ``most`` bytes at once. A revisit has an empty payload: its page's content is that of ``refers_to`` with the same digest.
+    ``most`` bytes at once. Each task reads about ``task_bytes``, or less if there are idle cores. A revisit has an empty payload: its page's content is that of ``refers_to`` with the same digest.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +160,12 @@ def read_records(selected: DataFrame, gap: int = 64 << 10, most: int = 8 << 20)
         if run:
             yield emit(run)
 
-    return selected.repartition("file").sortWithinPartitions("file", "offset").mapInArrow(read, RECORDS)
+    # Index rows are tiny, so the number of tasks follows the bytes that they stand for.
+    size = selected.agg(F.sum("length")).first()[0] or 0
+    cores = selected.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, -(-size // task_bytes), min(cores, size // (1 << 20)))
+    part = F.floor(F.col("offset") / F.lit(min(most, max(1, size // (4 * tasks)))))
+    return selected.repartition(tasks, "file", part).sortWithinPartitions("file", "offset").mapInArrow(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

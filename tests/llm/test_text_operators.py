@@ -1,6 +1,7 @@
 """Text operators against brute force, on small made-up rows with odd cases."""
 
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -129,6 +130,36 @@ def test_tiles_never_overlap_and_the_longest_comes_first():
     assert contamination.tiles(a, b, 5) == [(10, 0, 20), (0, 21, 10)]
 
 
+def plain_tiles(item, text, least):
+    """Greedy tiling by trying every length and every pair of places."""
+    item, text, out = list(item), list(text), []
+    for size in range(min(len(item), len(text)), least - 1, -1):
+        for a in range(len(item) - size + 1):
+            for b in range(len(text) - size + 1):
+                if item[a : a + size] == text[b : b + size] and None not in item[a : a + size]:
+                    item[a : a + size] = text[b : b + size] = [None] * size
+                    out.append((a, b, size))
+                    break
+    return out
+
+
+def test_tiles_match_plain_tiling():
+    random = np.random.default_rng(5)
+    for _ in range(60):
+        item = random.integers(0, 4, random.integers(1, 40)).astype(np.uint64)
+        text = np.concatenate([item[len(item) // 2 :], random.integers(0, 4, 20).astype(np.uint64), item[: len(item) // 2]])
+        assert contamination.tiles(item, text, 3) == plain_tiles(item.tolist(), text.tolist(), 3)
+
+
+def test_a_long_item_with_one_changed_word_is_tiled_quickly():
+    item = np.arange(200_000, dtype=np.uint64)
+    text = item.copy()
+    text[120_000] = 999_999
+    start = time.monotonic()
+    assert contamination.tiles(item, text, 5) == [(0, 0, 120_000), (120_001, 120_001, 79_999)]
+    assert time.monotonic() - start < 60
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>" + "x" * 200
     rows = [(1, "http://a.example/ b", long), (2, None, long), (3, "c", "short"), (4, "d", "short"), (5, "e", None), (6, "f", "é\r\n\r\n" * 40)]
@@ -136,6 +167,9 @@ def test_archives_round_trip(spark, tmp_path):
     assert {r.page_id: (r.record_type, r.refers_to) for r in index.collect()}[2] == ("revisit", 1)
     found = {r.page_id: bytes(r.payload) for r in warc.read_records(index).collect()}
     assert found == {i: b"" if i == 2 else (html or "").encode() for i, _, html in rows}
+    in_small_tasks = warc.read_records(index, task_bytes=100)
+    assert in_small_tasks.rdd.getNumPartitions() > 3
+    assert {r.page_id: bytes(r.payload) for r in in_small_tasks.collect()} == found
     some = warc.read_records(index.where("page_id IN (3, 6)"), gap=0).collect()
     assert sorted(r.page_id for r in some) == [3, 6]
 
@@ -188,7 +222,7 @@ def test_each_shard_is_a_draw_from_all_sources(spark, slots):
 def test_language_model_matches_a_plain_count(make_docs):
     texts = ["the cat sat on the cat", "the cat ran", "The dog", "", "the cat sat", None, "unseen words the cat", "a the cat ran on"]
     docs = make_docs(texts)
-    rows = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") < 4, prior=2.0).collect()}
+    rows = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") < 4, priors=(2.0, 3.0)).collect()}
     tokens = [["<s>", *split((t or "").lower()), "</s>"] for t in texts]
     grams = defaultdict(int)
     for t in tokens[:4]:
@@ -200,7 +234,8 @@ def test_language_model_matches_a_plain_count(make_docs):
     def probability(history, word):
         if not history:
             return (train.count(word) + 0.1) / (len(train) + 0.1 * (len(set(train)) + 1))
-        return (grams[(*history, word)] + 2 * probability(history[1:], word)) / (grams[history] + 2)
+        prior = 1 + len(history)
+        return (grams[(*history, word)] + prior * probability(history[1:], word)) / (grams[history] + prior)
 
     for i, t in enumerate(tokens):
         assert rows[i].base_score == pytest.approx(sum(np.log10(probability((), w)) for w in t[1:]))
