@@ -7,8 +7,8 @@ sentences come in another order or between other text. Matches of each length
 are found by rolling (Karp-Rabin) hashes, and only for pairs that share
 enough seeds, short word sequences, to reach the threshold.
 
-The benchmark is the query side: it is sent to the tasks in parts of bounded
-size, each of which is compared with all documents, so neither side has a limit.
+The benchmark is the query side: it is sent to the tasks in parts, each of which is compared with all
+documents. Every task holds all parts, so the benchmark must fit into a task's memory; the documents have no limit.
 """
 
 from __future__ import annotations
