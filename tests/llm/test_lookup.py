@@ -34,9 +34,16 @@ def test_answers_come_back_in_the_order_of_the_keys(spark, chunks):
 
 
 def test_twice_the_text_sends_twice_the_rows(spark):
-    # 16 and 32 chunks need two and three steps of at most 4 ways; a row for each chunk and shard would be 256 and 1024.
+    # 32 and 64 chunks need three steps of at most 4 ways; a row for each chunk and shard would be 256 and 1024.
     sent = [asked_by(spark, n, 4).count() for n in (8, 16, 32, 64)]
     assert all(b <= 2.1 * a for a, b in zip(sent[1:], sent[2:]))
     last = lookup.delivered(asked_by(spark, 64, 4), 64, 4)
     assert last.count() <= 64 * 4
     assert last.groupBy("shard").count().agg({"count": "max"}).first()[0] <= 4
+
+
+def test_keys_of_many_gigabytes_are_written_once():
+    # 4 MB of text each: 10 GB and 60 GB.
+    for chunks in (2500, 15000):
+        steps, shards = lookup.route(chunks)
+        assert steps == 1 and shards <= lookup.WAYS and chunks <= 4 * shards
