@@ -163,16 +163,15 @@ def approx_monthly_buyers(spark: SparkSession, data_dir: str, rsd: float = 0.01,
     rows = load_fact(spark, data_dir).where(F.col("order_purchase_timestamp").isNotNull()).withColumn(
         "month", month_start("order_purchase_timestamp")
     )
-    est = rows.groupBy("month").agg(
-        F.approx_count_distinct("customer_unique_id", rsd).alias("__est"),
-        F.count_distinct("order_id").cast("bigint").alias("orders"),
-    )
+    # Counted apart from the sketches: together with distinct orders, each order would carry a sketch of its own.
+    est = rows.groupBy("month").agg(F.approx_count_distinct("customer_unique_id", rsd).alias("__est"))
+    orders = rows.groupBy("month").agg(F.count_distinct("order_id").cast("bigint").alias("orders"))
     small = est.where(F.col("__est") < exact_below).select("month")
     exact = (
         rows.join(F.broadcast(small), "month", "left_semi")
         .groupBy("month")
         .agg(F.count_distinct("customer_unique_id").alias("__exact"))
     )
-    return est.join(exact, "month", "left").select(
+    return est.join(orders, "month").join(exact, "month", "left").select(
         "month", F.coalesce(F.col("__exact"), F.col("__est")).cast("bigint").alias("buyers"), "orders"
     )

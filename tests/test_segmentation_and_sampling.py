@@ -89,3 +89,9 @@ def test_approx_monthly_buyers_within_five_percent(spark, sf001):
         if e < 100:
             assert r["buyers"] == e
         assert abs(r["buyers"] - e) <= 0.05 * e
+
+
+def test_approx_monthly_buyers_keeps_one_sketch_per_month(spark, sf001):
+    plan = S.approx_monthly_buyers(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketches and not any("order_id" in line for line in sketches)
