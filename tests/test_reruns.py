@@ -48,6 +48,8 @@ def test_outputs_do_not_move_with_the_working_folder(spark, monkeypatch):
 
 def test_later_application_uses_the_stored_fact_table(spark, data_root, monkeypatch):
     folder = f"{data_root}/sf0.001"
+    # Other tests may have written this fact table to places of their own.
+    monkeypatch.setattr(fact, "_FACT_PATHS", {})
     expected = sorted(map(tuple, kpi_report(spark, folder).collect()))
     monkeypatch.setattr(fact, "_FACT_PATHS", {})
     monkeypatch.setattr(fact, "write_fact", None)
