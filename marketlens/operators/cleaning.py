@@ -31,9 +31,13 @@ def normalize_zips(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def drop_missing(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Drop rows that are NULL in any of the listed (existing) columns."""
-    present = [c for c in columns if c in df.columns]
-    return df.dropna(subset=present) if present else df
+    """Drop rows that are NULL in any of the listed (existing) columns.
+
+    Each column has a condition of its own, so that it is checked before the joins that the row went through.
+    """
+    for c in columns:
+        df = df.dropna(subset=[c]) if c in df.columns else df
+    return df
 
 
 def impute_median(df: DataFrame, columns: Iterable[str], times: str | None = None) -> DataFrame:

@@ -123,7 +123,8 @@ def join_raw_tables(tables: dict[str, DataFrame], orders: DataFrame | None = Non
     if orders is None:
         orders = parse_timestamps(tables["shop_orders"], ORDER_TIMESTAMP_COLUMNS)
     customers = normalize_zips(tables["shop_customers"], ["customer_zip_code_prefix"])
-    centroids = geo_centroids(tables["geolocation"])
+    # Once they are written their size is known, and orders need not be shuffled by zip code to meet a small table.
+    centroids = materialize(geo_centroids(tables["geolocation"]), "zip-centroids")
     items = parse_timestamps(tables["order_items"], ["shipping_limit_date"])
     products = tables["products"]
     sellers = normalize_zips(tables["sellers"], ["seller_zip_code_prefix"])

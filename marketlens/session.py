@@ -78,6 +78,8 @@ def build_session(app_name: str = "marketlens", master: str | None = None) -> Sp
     )
 
 
+# Half the size of Spark's default on ids in hexadecimal digits.
+COMPRESSION = "zstd"
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TABLES: set[str] = set()
 
@@ -100,7 +102,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     before = spark.conf.get(_CLEANUP, "false")
     spark.conf.set(_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression=COMPRESSION)
     finally:
         spark.conf.set(_CLEANUP, before)
     _TABLES.add(folder)

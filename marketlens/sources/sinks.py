@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.session import hadoop_path
+from marketlens.session import COMPRESSION, hadoop_path
 
 # Options that make header CSV round-trip exactly: NULL is an empty unquoted
 # field, an empty string is a quoted empty field, quotes are doubled and
@@ -38,6 +38,7 @@ CSV_OPTIONS: dict[str, str] = {
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
+WRITE_OPTIONS: dict[str, dict[str, str]] = {"csv": CSV_OPTIONS, "parquet": {"compression": COMPRESSION}}
 
 # On read, an unquoted empty field must become NULL and a quoted empty field
 # an empty string. The parser substitutes ``nullValue`` for unquoted empty
@@ -63,7 +64,7 @@ CSV_READ_OPTIONS: dict[str, str] = {
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
     """Write ``df`` to ``path``, replacing any earlier output."""
-    opts = dict(CSV_OPTIONS) if fmt == "csv" else {}
+    opts = dict(WRITE_OPTIONS.get(fmt, {}))
     opts.update(options)
     df.write.format(fmt).options(**opts).mode("overwrite").save(path)
 
@@ -88,7 +89,7 @@ def publish_table(df: DataFrame, path: str, fmt: str = "parquet", **options: str
     run writes over it, and removes only the copy that it moved aside itself.
     """
     spark = df.sparkSession
-    opts = dict(CSV_OPTIONS) if fmt == "csv" else {}
+    opts = dict(WRITE_OPTIONS.get(fmt, {}))
     opts.update(options)
     restore_table(spark, path)
     files, target = hadoop_path(spark, path.rstrip("/"))
