@@ -59,8 +59,21 @@ class EtlStages:
     mart: DataFrame
 
 
-def etl_stages(tables: dict[str, DataFrame], churn_days: float = 90) -> EtlStages:
-    deduped = {name: df.distinct() for name, df in tables.items()}
+# Equal rows share these keys, which the tables are joined or grouped by next: one shuffle serves both.
+DEALT_BY = {
+    "shop_orders": "customer_id", "shop_customers": "customer_id", "order_payments": "order_id", "order_reviews": "order_id",
+}
+
+
+def without_repeats(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {t: (df.repartition(DEALT_BY[t]) if t in DEALT_BY else df).distinct() for t, df in tables.items()}
+
+
+def etl_stages(
+    tables: dict[str, DataFrame], churn_days: float = 90, deduped: dict[str, DataFrame] | None = None
+) -> EtlStages:
+    """The batch job's stages; ``deduped`` are the tables without repeats, if they are at hand."""
+    deduped = deduped or without_repeats(tables)
     orders = parse_timestamps(deduped["shop_orders"], ORDER_TIMESTAMP_COLUMNS)
     kept = drop_missing(orders, ["order_id", "customer_id", "order_delivered_customer_date"])
     joined = translate_category(join_raw_tables(deduped, orders=kept), deduped["category_translation"])
@@ -92,11 +105,11 @@ def customer_mart_etl(
     cache block is recomputed from its lineage).
     """
     tables = read_raw_tables(spark, data_dir)
-    stages = etl_stages(tables)
-    cached = [*stages.deduped.values(), stages.joined_deduped]
-    for df in cached:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
+    deduped = without_repeats(tables)
+    cached = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in deduped.values()]
     try:
+        stages = etl_stages(tables, deduped=deduped)
+        cached.append(stages.joined_deduped.persist(StorageLevel.MEMORY_AND_DISK))
         target = output_path or default_output(spark, data_dir, "customer_mart_etl")
         publish_table(stages.mart, target, fmt="csv")
         publish_table(stage_audit(stages), audit_path or f"{target.rstrip('/')}-stage-audit", fmt="csv")

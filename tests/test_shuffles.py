@@ -3,8 +3,10 @@
 import pytest
 from fixtures import GEO, LOOKUP, PRODUCT, SELLER, customer, item, order, payment, review, tables
 
+from marketlens.operators.aggregates import payment_summary
 from marketlens.operators.cleaning import drop_missing
 from marketlens.plans.fact import join_raw_tables
+from marketlens.plans.marts import etl_stages
 
 ROWS = dict(
     shop_orders=[order("o1", "c1", "2020-01-01 10:00:00", "2020-01-20 10:00:00", "2020-01-25")],
@@ -40,3 +42,9 @@ def test_missing_values_are_dropped_before_a_join(spark):
     kept = drop_missing(left.join(right, "k", "left"), ["a", "b", "absent"])
     assert "LeftOuter" not in kept._jdf.queryExecution().optimizedPlan().toString()
     assert [tuple(r) for r in kept.collect()] == [(1, 2.0, 5.0)]
+
+
+def test_payments_are_shuffled_once_for_repeats_and_totals(spark):
+    totals = payment_summary(etl_stages(tables(spark, **ROWS)).deduped["order_payments"])
+    assert plan(totals).count("Exchange hashpartitioning") == 1
+    assert totals.first()["total_payment_value"] == 12.0
