@@ -71,12 +71,18 @@ def apply_load(spark: SparkSession, store: str, load: str, tables: dict[str, Dat
         else:
             publish_table(df, f"{store}/lookups/{t}")
     restore_table(spark, figures_path)
-    buyers = materialize(touched_buyers(spark, store, new), "touched-buyers")
-    raw = rows_of_buyers(spark, store, buyers)
+    # Without earlier figures every buyer is due, and all rows are theirs.
+    known_before = path_exists(spark, figures_path)
+    if known_before:
+        buyers = materialize(touched_buyers(spark, store, new), "touched-buyers")
+        raw = rows_of_buyers(spark, store, buyers)
+        written = (buyers, raw["shop_orders"])
+    else:
+        raw, written = {t: _rows(spark, store, t) for t in RAW_TABLES}, ()
     # Coordinates play no part in the mart.
     raw["geolocation"] = raw["geolocation"].where("false")
     figures = buyer_figures(etl_stages(raw).rows).withColumn("changed", F.lit(True))
-    if path_exists(spark, figures_path):
+    if known_before:
         earlier = spark.read.parquet(figures_path).withColumn("changed", F.lit(False))
         other = buyers.withColumnRenamed("customer_unique_id", "buyer")
         figures = figures.unionByName(earlier.join(other, F.expr("customer_unique_id <=> buyer"), "left_anti"))
@@ -86,5 +92,5 @@ def apply_load(spark: SparkSession, store: str, load: str, tables: dict[str, Dat
     known = figures.where("customer_unique_id IS NOT NULL").crossJoin(F.broadcast(latest))
     publish_table(etl_mart_columns(known, churn_days, "changed"), mart_path)
     mark_version(spark, f"{store}/finished", load)
-    release(buyers, raw["shop_orders"])
+    release(*written)
     return spark.read.parquet(mart_path)

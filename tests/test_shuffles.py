@@ -1,10 +1,13 @@
 """Steps of the fact table and the marts that must not move more rows than they need (all rows are made up)."""
 
+import tempfile
+
 import pytest
 from fixtures import GEO, LOOKUP, PRODUCT, SELLER, customer, item, order, payment, review, tables
 
 from marketlens.operators.aggregates import payment_summary
 from marketlens.operators.cleaning import drop_missing
+from marketlens.plans import incremental_mart
 from marketlens.plans.fact import join_raw_tables
 from marketlens.plans.marts import etl_stages
 
@@ -48,3 +51,9 @@ def test_payments_are_shuffled_once_for_repeats_and_totals(spark):
     totals = payment_summary(etl_stages(tables(spark, **ROWS)).deduped["order_payments"])
     assert plan(totals).count("Exchange hashpartitioning") == 1
     assert totals.first()["total_payment_value"] == 12.0
+
+
+def test_first_load_takes_all_rows_without_looking_for_their_buyers(spark, monkeypatch):
+    monkeypatch.setattr(incremental_mart, "touched_buyers", None)
+    mart = incremental_mart.apply_load(spark, tempfile.mkdtemp(prefix="ml-store-"), "1", tables(spark, **ROWS))
+    assert [(r["customer_unique_id"], r["total_revenue"], r["changed"]) for r in mart.collect()] == [("a", 12.0, True)]
