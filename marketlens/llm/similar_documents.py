@@ -125,7 +125,7 @@ def _linked(docs: DataFrame, percent: int) -> DataFrame:
     whole = all_sets.where("size(tokens) > 0")
     holders = whole.groupBy("item").agg(F.min("text_key").alias("text_key"))
     distinct = whole.join(holders, ["item", "text_key"]).dropDuplicates(["item"])
-    roots = components(compared(distinct.select("item", "size", "tokens", "members"), compare, LINKS))
+    roots = components(compared(distinct.select("item", "size", "tokens", "members"), whole, compare, LINKS))
     named = all_sets.select("doc_id", "text_key", "size", "item").join(roots, F.col("item") == F.col("node"), "left")
     component = F.coalesce("root", "item").alias("component")
     return materialize(named.select("doc_id", "text_key", F.col("size").cast("long").alias("n_shingles"), component), "components")

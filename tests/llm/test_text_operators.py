@@ -11,9 +11,9 @@ from sample_words import words
 
 import corpus_pipeline
 from marketlens.llm import contamination, language_id, language_model, mixing, quality_rules
-from marketlens.llm import repeated_text, similar_documents, similar_lines, toxicity, warc
+from marketlens.llm import repeated_text, similar_documents, similar_lines, similar_sets, toxicity, warc
 from marketlens.llm.components import components
-from marketlens.llm.words import Words
+from marketlens.llm.words import Words, hash_words
 from pyspark.sql import functions as F
 
 BLANKS = "[^\x20\x09-\x0d]+"
@@ -114,6 +114,41 @@ def test_similar_lines_match_brute_force(make_docs, odd_texts):
     assert {r.doc_id: r.text for r in rows} == expected
 
 
+def test_only_lines_that_may_have_a_partner_are_described(make_docs):
+    texts = [words(1, 20), f"{words(2, 20)}\n{words(3, 20)}\none", f"{edited(words(1, 20), 3)}\n{words(2, 20)}", words(4, 20)]
+    docs = make_docs(texts).withColumn("text_key", similar_sets.text_key())
+    found = similar_sets.text_sets(docs, by_line=True).select("doc_id", "line", F.col("item").isNull()).collect()
+    # A line equal to an earlier one of its chunk has no item, and the earlier one needs no other partner.
+    # Sets as small as that of the line "one" have no keys, so it may have an equal one in another chunk.
+    assert sorted(map(tuple, found)) == [(0, 0, False), (1, 2, False), (2, 0, False), (2, 1, True)]
+
+
+def test_sets_with_a_common_token_are_connected(spark):
+    tokens = {1: [7, -5], 2: [7, 9], 3: [9], 4: [11], 5: [-5, 12], 6: [13], 8: [13]}
+    rows = [*tokens.items(), *((100 + i, [14]) for i in range(500))]
+    sets = spark.createDataFrame(rows, "item long, tokens array<long>").repartition(3, "item")
+    pairs = similar_sets.sharing(sets)
+    groups = {}
+    for node, root in components(pairs).distinct().collect():
+        groups.setdefault(root, set()).add(node)
+    assert sorted(map(sorted, groups.values())) == [[1, 2, 3, 5], [6, 8], list(range(100, 600))]
+    assert pairs.count() < 600
+
+
+def test_values_that_differ_in_their_last_bit_are_sorted():
+    owner = np.array([1, 0, 1, 0, 1], dtype=np.int64) << 30
+    values = np.array([9, 5, 8, 4, 9], dtype=np.uint64)
+    order = similar_sets.arranged(owner, values)
+    assert values[order].tolist() == [4, 5, 8, 9, 9] and (np.diff(owner[order]) >= 0).all()
+
+
+def test_long_words_and_those_with_zero_bytes_have_their_own_hashes():
+    texts = [c * n for c in ("a", "\0", "b") for n in (1, 7, 8, 9, 16, 17, 255, 256, 257, 600)]
+    found = Words(pa.array(texts), hashed=hash_words).hashes
+    assert len(set(found.tolist())) == len(texts)
+    assert (Words(pa.array([t.upper() for t in texts]), lower=True, hashed=hash_words).hashes == found).all()
+
+
 def test_leaks_are_found_in_any_order(spark, make_docs, odd_texts):
     item = words(10, 40).split()
     turned = " ".join([*item[20:], "between", *item[:20]])
